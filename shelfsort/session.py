@@ -51,13 +51,31 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _code_fingerprint() -> str:
+    """Hash of the library's source, so results saved by other code are never reused."""
+    digest = hashlib.sha1()
+    root = os.path.dirname(os.path.abspath(__file__))
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    digest.update(name.encode("utf-8"))
+                    digest.update(fh.read())
+    return digest.hexdigest()[:12]
+
+
+CODE_FINGERPRINT = _code_fingerprint()
+
+
 def work_path(spark: SparkSession, kind: str, *key_parts: object) -> str:
     """A stable folder below the checkpoint root for one kind of saved result.
 
-    The key parts (input folder, parameters) are hashed so that a rerun with the
-    same inputs finds the same folder and can reuse what it holds.
+    The key parts (input folder, parameters) and the library's code fingerprint
+    are hashed, so that a rerun with the same inputs and code finds the same
+    folder and can reuse what it holds.
     """
-    digest = hashlib.sha1("\x1f".join(str(p) for p in key_parts).encode("utf-8")).hexdigest()[:16]
+    parts = (CODE_FINGERPRINT, *key_parts)
+    digest = hashlib.sha1("\x1f".join(str(p) for p in parts).encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/shelfsort/{kind}/{digest}"
 
 
