@@ -79,14 +79,17 @@ def title_words(tokens: Column, pattern: str = WORD_PATTERN) -> Column:
 
 def ngram_terms(words: Column, max_n: int = 4) -> Column:
     """All runs of 1 to ``max_n`` consecutive words, each joined by one space."""
+    def gram(n: int):
+        # A one-argument lambda: Spark passes (element, index) to a two-argument one.
+        return lambda i: F.array_join(F.slice(words, i, n), " ")
+
     parts = []
     for n in range(1, max_n + 1):
         size = F.size(words)
         parts.append(
-            F.when(
-                size >= n,
-                F.transform(F.sequence(F.lit(1), size - n + 1), lambda i, n=n: F.array_join(F.slice(words, i, n), " ")),
-            ).otherwise(F.array().cast("array<string>"))
+            F.when(size >= n, F.transform(F.sequence(F.lit(1), size - n + 1), gram(n))).otherwise(
+                F.array().cast("array<string>")
+            )
         )
     return F.concat(*parts)
 

@@ -409,3 +409,17 @@ SELECT label, count(*) FILTER (WHERE split = 'training') AS n_training, count(*)
        count(*) < 20 OR count(*) > 134217727 AS warn
 FROM s GROUP BY label
 """
+
+IMAGE_DOWNLOAD_PLAN_SQL = """
+WITH s AS (
+  SELECT product_seq, category_seq FROM products
+  ORDER BY CAST(('0x' || substr(md5(concat_ws(chr(31), '42', 'sample', CAST(product_seq AS VARCHAR))), 1, 13)) AS BIGINT), product_seq
+  LIMIT 100000),
+r AS (SELECT *, row_number() OVER (ORDER BY CAST(('0x' || substr(md5(concat_ws(chr(31), '42', 'holdout', CAST(product_seq AS VARCHAR))), 1, 13)) AS BIGINT), product_seq) AS rn,
+             count(*) OVER () AS n FROM s),
+h AS (SELECT product_seq, category_seq, CASE WHEN rn <= n // 10 THEN 'test' ELSE 'train' END AS split FROM r)
+SELECT product_seq, split,
+       'http://img.shopfeed.invalid/files/data/images/' || regexp_replace(CAST(product_seq AS VARCHAR), '(.)', '\\1/', 'g') || 'img.jpg' AS url,
+       'img/' || split || '/' || CAST(category_seq AS VARCHAR) || '/' || CAST(product_seq AS VARCHAR) || '.jpg' AS path
+FROM h
+"""

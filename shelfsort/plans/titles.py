@@ -146,6 +146,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         .option("header", "false")
         .option("quote", "\u0000")
         .option("escape", "\u0000")
+        .option("nullValue", "\u0001")
         .option("mode", "FAILFAST")
         .csv(folder)
         .select("split", "tokens", "category_seq", "product_seq")
@@ -282,3 +283,148 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         raise AssertionError("class list changed in the round trip")
     after = svm.margins(loaded, test, ["product_seq"]).withColumnRenamed("margins", "margins_after")
     return before.join(after, "product_seq").withColumn("same", F.col("margins_before") == F.col("margins_after"))
+
+
+# ---------------------------------------------------------------- DuckDB statements of the same results
+
+# Hangul syllables and jamo, as an RE2 class body.
+_HANGUL = r"\x{AC00}-\x{D7A3}\x{1100}-\x{11FF}\x{3131}-\x{318E}"
+_WS = r"[\t\n\x0b\x0c\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def _unit_hash_sql(*parts: str) -> str:
+    text = "concat_ws(chr(31), " + ", ".join(parts) + ")"
+    return f"(CAST(('0x' || substr(md5({text}), 1, 13)) AS BIGINT) / 4503599627370496.0)"
+
+
+def _strip_punctuation_sql(expr: str) -> str:
+    return f"translate({expr}, '])''\".,!?/-_+~[(', '             ')"
+
+
+def _tag_tokens_sql(expr: str) -> str:
+    runs = f"regexp_extract_all({expr}, '[{_HANGUL}]+|[^\\P{{L}}{_HANGUL}]+|\\p{{Nd}}+')"
+    tagged = (
+        f"list_transform({runs}, lambda t: t || '/' || CASE WHEN regexp_matches(t, '^[{_HANGUL}]') THEN 'Hangul' "
+        f"WHEN regexp_matches(t, '^\\p{{Nd}}') THEN 'Number' ELSE 'Alpha' END)"
+    )
+    return f"array_to_string({tagged}, ' ')"
+
+
+STRIP_PUNCTUATION_SQL = f"SELECT product_seq, {_strip_punctuation_sql('product_name')} AS text FROM products"
+
+CLEAN_TITLES_SQL = f"""
+SELECT product_seq,
+       CASE WHEN contains(product_name, ':') THEN product_name
+            ELSE lower(regexp_replace(product_name, '^{_WS}+|{_WS}+$', '', 'g')) END AS text
+FROM products
+"""
+
+COLLAPSE_WHITESPACE_SQL = f"""
+SELECT product_seq, regexp_replace(regexp_replace(product_name, '{_WS}+', ' ', 'g'), '^ | $', '', 'g') AS text FROM products
+"""
+
+KEEP_LETTERS_SQL = r"""
+SELECT product_seq, regexp_replace(product_name, '[^ \x{3131}-\x{3163}\x{AC00}-\x{D7A3}A-Za-z]', '', 'g') AS text FROM products
+"""
+
+TAG_TITLES_SQL = f"SELECT product_seq, {_tag_tokens_sql('product_name')} AS tokens FROM products"
+
+CLASS_LIST_SQL = """
+WITH ids AS (SELECT DISTINCT category_seq FROM products WHERE category_seq IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY ids.category_seq) - 1 AS INTEGER) AS class_index, ids.category_seq,
+       (SELECT min(c.category_name) FROM categories c WHERE c.category_seq = ids.category_seq) AS category_name
+FROM ids
+"""
+
+ONE_HOT_LABELS_SQL = f"""
+WITH cl AS ({CLASS_LIST_SQL}), k AS (SELECT count(*) AS n FROM cl)
+SELECT p.product_seq, cl.class_index,
+       list_transform(range(k.n), lambda i: CASE WHEN i = cl.class_index THEN 1 ELSE 0 END)::INTEGER[] AS one_hot
+FROM products p JOIN cl USING (category_seq), k
+"""
+
+PRODUCTS_BY_CATEGORY_SQL = "SELECT product_seq, product_name, category_seq FROM products WHERE category_seq = 7"
+
+RANDOM_SAMPLE_SQL = f"""
+SELECT product_seq, product_name, category_seq FROM products
+ORDER BY {_unit_hash_sql("'42'", "'sample'", "CAST(product_seq AS VARCHAR)")}, product_seq
+LIMIT 100000
+"""
+
+HOLDOUT_SPLIT_SQL = f"""
+WITH s AS ({RANDOM_SAMPLE_SQL}),
+r AS (SELECT *, row_number() OVER (ORDER BY {_unit_hash_sql("'42'", "'holdout'", "CAST(product_seq AS VARCHAR)")}, product_seq) AS rn,
+             count(*) OVER () AS n FROM s)
+SELECT product_seq, category_seq, CASE WHEN rn <= n // 10 THEN 'test' ELSE 'train' END AS split FROM r
+"""
+
+PREPARE_TITLE_TRAINING_SET_SQL = f"""
+WITH h AS ({HOLDOUT_SPLIT_SQL})
+SELECT h.product_seq, h.category_seq, h.split, {_tag_tokens_sql(_strip_punctuation_sql('p.product_name'))} AS tokens
+FROM h JOIN products p USING (product_seq)
+"""
+
+WRITE_LABELLED_TEXT_SQL = f"""
+SELECT split, tokens, category_seq, product_seq FROM ({PREPARE_TITLE_TRAINING_SET_SQL})
+"""
+
+READ_LABELLED_TEXT_SQL = f"""
+WITH t AS ({PREPARE_TITLE_TRAINING_SET_SQL}), cl AS ({CLASS_LIST_SQL})
+SELECT t.split, t.product_seq,
+       CASE WHEN contains(t.tokens, ':') THEN t.tokens
+            ELSE lower(regexp_replace(t.tokens, '^{_WS}+|{_WS}+$', '', 'g')) END AS text,
+       t.category_seq, cl.class_index
+FROM t JOIN cl USING (category_seq)
+"""
+
+UNION_SPLITS_SQL = READ_LABELLED_TEXT_SQL
+
+_WORDS_SQL = r"regexp_extract_all(lower(tokens), '[\p{L}\p{N}_]{2,}')"
+
+TITLE_NGRAM_COUNTS_SQL = f"""
+WITH t AS ({PREPARE_TITLE_TRAINING_SET_SQL}),
+w AS (SELECT product_seq, {_WORDS_SQL} AS words FROM t),
+g AS (SELECT product_seq, words, unnest(range(1, 5)) AS n FROM w),
+terms AS (SELECT product_seq, array_to_string(words[i + 1:i + n], ' ') AS term
+          FROM (SELECT product_seq, words, n, unnest(range(0, greatest(len(words) - n + 1, 0))) AS i FROM g))
+SELECT product_seq, term, count(*) AS n FROM terms GROUP BY product_seq, term
+"""
+
+TITLE_TFIDF_SQL = f"""
+WITH t AS ({PREPARE_TITLE_TRAINING_SET_SQL}),
+c AS ({TITLE_NGRAM_COUNTS_SQL.replace(f"WITH t AS ({PREPARE_TITLE_TRAINING_SET_SQL}),", "WITH")}),
+nt AS (SELECT count(*) AS n_train FROM t WHERE split = 'train'),
+df AS (SELECT term, count(*) AS df FROM c JOIN t USING (product_seq) WHERE t.split = 'train' GROUP BY term),
+w AS (SELECT c.product_seq, c.term, c.n * (ln((1 + nt.n_train) / (1 + df.df)) + 1) AS w FROM c JOIN df USING (term), nt)
+SELECT product_seq, term, w / sqrt(sum(w * w) OVER (PARTITION BY product_seq)) AS weight FROM w
+"""
+
+MAX_TITLE_LENGTH_SQL = f"""
+SELECT CAST(max(len(string_split(tokens, ' '))) AS INTEGER) AS max_length FROM ({PREPARE_TITLE_TRAINING_SET_SQL})
+"""
+
+TITLE_VOCABULARY_SQL = f"""
+WITH t AS ({PREPARE_TITLE_TRAINING_SET_SQL}),
+f AS (SELECT product_seq, unnest(string_split(tokens, ' ')) AS token, generate_subscripts(string_split(tokens, ' '), 1) AS pos
+      FROM t WHERE split = 'train'),
+first AS (SELECT token, min((product_seq, pos)) AS k FROM f WHERE token <> '' GROUP BY token)
+SELECT token, CAST(row_number() OVER (ORDER BY k) AS INTEGER) AS token_id FROM first
+"""
+
+ENCODE_TITLE_SEQUENCES_SQL = f"""
+WITH t AS ({PREPARE_TITLE_TRAINING_SET_SQL}),
+v AS ({TITLE_VOCABULARY_SQL.replace(f"WITH t AS ({PREPARE_TITLE_TRAINING_SET_SQL}),", "WITH")}),
+l AS (SELECT greatest(max(len(string_split(tokens, ' '))), 5) AS len FROM t),
+f AS (SELECT product_seq, unnest(string_split(tokens, ' ')) AS token, generate_subscripts(string_split(tokens, ' '), 1) AS pos FROM t),
+ids AS (SELECT f.product_seq, list(coalesce(v.token_id, 0) ORDER BY f.pos) AS ids
+        FROM f LEFT JOIN v USING (token) WHERE f.token <> '' GROUP BY f.product_seq)
+SELECT t.product_seq, t.split, list_resize(coalesce(ids.ids, []::INTEGER[]), l.len, 0)::INTEGER[] AS ids
+FROM t LEFT JOIN ids USING (product_seq), l
+"""
+
+EPOCH_BATCHES_SQL = f"""
+WITH h AS ({HOLDOUT_SPLIT_SQL}),
+r AS (SELECT product_seq, row_number() OVER (ORDER BY {_unit_hash_sql("'42'", "'0'", "CAST(product_seq AS VARCHAR)")}, product_seq) - 1 AS pos
+      FROM h WHERE split = 'train')
+SELECT 0 AS epoch, product_seq, CAST(floor(pos / 256) AS INTEGER) AS batch FROM r
+"""

@@ -11,6 +11,7 @@ import math
 import os
 
 import duckdb
+from collections import Counter
 
 TABLES = [
     "categories", "products", "catalog_lines", "feed_lines", "listing_pages", "images", "image_boxes",
@@ -79,8 +80,9 @@ def assert_same(df, con, sql: str):
     got = spark_rows(df)
     want = duck_rows(con, sql, df.columns)
     if got != want:
-        extra = [r for r in got if r not in want][:5]
-        lacking = [r for r in want if r not in got][:5]
+        g, w = Counter(got), Counter(want)
+        extra = list((g - w).elements())[:5]
+        lacking = list((w - g).elements())[:5]
         raise AssertionError(
             f"{len(got)} Spark rows vs {len(want)} DuckDB rows\nonly in Spark: {extra}\nonly in DuckDB: {lacking}"
         )
