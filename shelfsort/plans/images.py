@@ -423,3 +423,86 @@ SELECT product_seq, split,
        'img/' || split || '/' || CAST(category_seq AS VARCHAR) || '/' || CAST(product_seq AS VARCHAR) || '.jpg' AS path
 FROM h
 """
+
+
+# ---------------------------------------------------------------- fetching
+
+def url_fetcher(timeout: float = 10.0, retries: int = 1):
+    """Default fetcher: ``urllib`` for http, https and file URLs, with one retry after a failure."""
+    import urllib.request
+
+    def fetch(url: str) -> bytes:
+        last = None
+        for _ in range(retries + 1):
+            try:
+                with urllib.request.urlopen(url, timeout=timeout) as resp:
+                    return resp.read()
+            except Exception as exc:  # recorded per row; the job goes on
+                last = exc
+        raise last
+
+    return fetch
+
+
+FETCH_SCHEMA = "product_seq long, split string, category_seq int, url string, content binary, status string, error string"
+
+
+def fetch_images(plan: DataFrame, fetcher_factory=url_fetcher, partitions: int | None = None) -> DataFrame:
+    """Fetch ``url`` of every plan row in parallel tasks; failures become rows with status failed and the error."""
+
+    def run(batches):
+        fetch = fetcher_factory()
+        for pdf in batches:
+            contents, status, errors = [], [], []
+            for url in pdf["url"]:
+                try:
+                    data = fetch(url) if url else None
+                    if not data:
+                        raise ValueError("empty response")
+                    contents.append(data)
+                    status.append("ok")
+                    errors.append(None)
+                except Exception as exc:  # one failing image does not stop the job
+                    contents.append(None)
+                    status.append("failed")
+                    errors.append(f"{type(exc).__name__}: {exc}"[:500])
+            yield pdf.assign(content=contents, status=status, error=errors)
+
+    rows = plan.select("product_seq", "split", "category_seq", "url")
+    if partitions:
+        rows = rows.repartition(partitions, "product_seq")
+    return rows.mapInPandas(run, FETCH_SCHEMA)
+
+
+def fetch_product_images(
+    spark: SparkSession,
+    data_dir: str,
+    base: str = DEFAULT_IMAGE_BASE,
+    out_dir: str | None = None,
+    fetcher_factory=url_fetcher,
+    partitions: int | None = None,
+    seed: int = 42,
+) -> DataFrame:
+    """Fetch one image per split product, store the images by split and category, and log the outcome.
+
+    The fetch result is written once (images under ``images/split=/category_seq=``,
+    one outcome row per product under ``outcomes``) and read back, so later
+    actions never fetch again.  Returns the outcome rows with the image length.
+    """
+    from shelfsort.plans.titles import holdout_split
+
+    split = holdout_split(spark, data_dir, seed=seed)
+    plan = split.select("product_seq", "split", "category_seq", image_url(F.col("product_seq"), base).alias("url"))
+    target = out_dir or work_path(spark, "fetched_images", data_dir, base)
+    fetched = fetch_images(plan, fetcher_factory, partitions or spark.sparkContext.defaultParallelism)
+    fetched.write.mode("overwrite").parquet(f"{target}/fetched")
+    stored = spark.read.parquet(f"{target}/fetched")
+    stored.where(F.col("status") == "ok").select("product_seq", "split", "category_seq", "content").write.mode(
+        "overwrite"
+    ).partitionBy("split", "category_seq").parquet(f"{target}/images")
+    outcomes = stored.select(
+        "product_seq", "split", "category_seq", "url", "status", "error", F.length("content").cast("bigint").alias("length")
+    )
+    counts = {r["status"]: r["count"] for r in outcomes.groupBy("status").count().collect()}
+    log.info("image fetch: %d ok, %d failed", counts.get("ok", 0), counts.get("failed", 0))
+    return outcomes

@@ -24,9 +24,19 @@ _DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "shelfsort") -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs assume."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "shelfsort", checkpoint_dir: str | None = None
+) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs assume.
+
+    ``checkpoint_dir`` is used only when the cluster names no ``spark.checkpoint.dir``.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
+    if checkpoint_dir and not SparkSession.getActiveSession():
+        from pyspark import SparkConf
+
+        if not SparkConf().get("spark.checkpoint.dir", None):
+            builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in _DEFAULTS.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -35,20 +45,25 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     return spark
 
 
+WORK_SUBDIR_KEY = "spark.shelfsort.work.subdir"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a local one only for local sessions."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The folder saved results go to: ``spark.checkpoint.dir`` (shared storage on a cluster).
+
+    A session may name a subfolder of it with ``spark.shelfsort.work.subdir``
+    (for example a fresh one per benchmark run).  Only a local session without
+    any checkpoint folder gets a new temporary one.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shelfsort-"))
         root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
-    root = tempfile.mkdtemp(prefix="shelfsort-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root.rstrip("/")
+    sub = spark.conf.get(WORK_SUBDIR_KEY, None)
+    root = root.rstrip("/")
+    return f"{root}/{sub.strip('/')}" if sub else root
 
 
 def _code_fingerprint() -> str:
