@@ -493,12 +493,13 @@ def fetch_product_images(
 
     split = holdout_split(spark, data_dir, seed=seed)
     plan = split.select("product_seq", "split", "category_seq", image_url(F.col("product_seq"), base).alias("url"))
-    target = out_dir or work_path(spark, "fetched_images", data_dir, base)
+    # A fresh folder per run: nothing already stored is replaced.
+    target = f"{out_dir or work_path(spark, 'fetched_images', data_dir, base)}/fetch-{uuid.uuid4().hex}"
     fetched = fetch_images(plan, fetcher_factory, partitions or spark.sparkContext.defaultParallelism)
-    fetched.write.mode("overwrite").parquet(f"{target}/fetched")
+    fetched.write.mode("errorifexists").parquet(f"{target}/fetched")
     stored = spark.read.parquet(f"{target}/fetched")
     stored.where(F.col("status") == "ok").select("product_seq", "split", "category_seq", "content").write.mode(
-        "overwrite"
+        "errorifexists"
     ).partitionBy("split", "category_seq").parquet(f"{target}/images")
     outcomes = stored.select(
         "product_seq", "split", "category_seq", "url", "status", "error", F.length("content").cast("bigint").alias("length")

@@ -25,13 +25,20 @@ _DEFAULTS = {
 
 
 def build_session(
-    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "shelfsort", checkpoint_dir: str | None = None
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app_name: str = "shelfsort",
+    checkpoint_dir: str | None = None,
+    driver_memory: str = "16g",
 ) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
     ``checkpoint_dir`` is used only when the cluster names no ``spark.checkpoint.dir``.
+    ``driver_memory`` sizes the single JVM of a local session (it holds the executors too).
     """
     builder = SparkSession.builder.master(master).appName(app_name)
+    if master.startswith("local"):
+        builder = builder.config("spark.driver.memory", driver_memory)
     if checkpoint_dir and not SparkSession.getActiveSession():
         from pyspark import SparkConf
 
