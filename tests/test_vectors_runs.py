@@ -36,8 +36,9 @@ def test_distance_examples(spark):
         distance("manhattan")
 
 
-def test_approx_neighbours_recall(spark, data_root):
-    data_dir = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_approx_neighbours_recall(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
     exact = vectors.similar_images_topk(spark, data_dir).select("name", "neighbor")
     approx = vectors.approx_similar_images(spark, data_dir)
     assert approx.where(F.col("name") == F.col("neighbor")).count() == 0
