@@ -105,3 +105,10 @@ def test_stored_pages_parse(spark, data_root):
     assert items.where("product_name IS NULL OR product_name <> trim(product_name)").count() == 0
     kept = crawl.cap_listing_pages(spark, data_dir)
     assert kept.where("products_before > 10000").count() == 0
+
+
+def test_crawl_listings_rerun_adds_nothing(spark, pages_dir):
+    root = tempfile.mkdtemp(prefix="crawl-")
+    first = sorted(tuple(r) for r in crawl.crawl_listings(spark, pages_dir, cap=4, root=root).collect())
+    again = sorted(tuple(r) for r in crawl.crawl_listings(spark, pages_dir, cap=4, root=root).collect())
+    assert first == again and len({r[0] for r in first}) == len(first)
