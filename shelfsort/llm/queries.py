@@ -86,10 +86,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     first = found.where("record_type = 'response'").dropDuplicates(["page_id"]).select(
         F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("bytes"), F.col("payload_digest").alias("digest")
     )
-    return found.join(first, "refers_to", "left").select(
-        "page_id", F.coalesce("payload_bytes", "bytes").alias("payload_bytes"),
-        F.coalesce("payload_digest", "digest").alias("payload_digest"), "record_type", "refers_to",
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    again = found.where("record_type = 'revisit'").join(first, "refers_to").select(
+        "page_id", F.col("bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest"), "record_type", "refers_to"
     )
+    return found.where("record_type != 'revisit'").select(columns).union(again)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

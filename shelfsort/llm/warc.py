@@ -6,6 +6,7 @@ one record each. Equal payloads are stored once; later pages with the same paylo
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Iterator
 
 import pandas as pd
@@ -13,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfsort.llm.tables import broadcast_if_small, stored
+
 #: Most bytes of an answer in one record, and of a body in one chunk.
 SEGMENT, CHUNK = 65_536, 16_384
 #: Most records in one file. With the segment size, it bounds what a reading task holds of a file.
@@ -23,13 +26,18 @@ BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 def payload_digest(payload: Column) -> Column:
     """SHA-1 of binary data in base 32, upper case, without a prefix."""
-    code = F.sha1(payload)
-    letters = []
-    for part in range(4):  # 5 bytes are 8 letters
-        number = F.conv(F.substring(code, part * 10 + 1, 10), 16, 10).cast("long")
-        for bits in range(35, -1, -5):
-            letters.append(F.substring(F.lit(BASE32), F.shiftright(number, bits).bitwiseAND(F.lit(31)).cast("int") + 1, F.lit(1)))
-    return F.concat(*letters)
+
+    def spelled(code: Column) -> Column:
+        letters = []
+        for part in range(4):  # 5 bytes are 8 letters
+            number = F.conv(F.substring(code, part * 10 + 1, 10), 16, 10).cast("long")
+            for bits in range(35, -1, -5):
+                place = F.shiftright(number, bits).bitwiseAND(F.lit(31)).cast("int") + 1
+                letters.append(F.substring(F.lit(BASE32), place, F.lit(1)))
+        return F.concat(*letters)
+
+    # Inside an array the hash is computed once, not once per letter.
+    return F.transform(F.array(F.sha1(payload)), spelled)[0]
 
 
 def _piece(data: Column, start: Column, size: int) -> Column:
@@ -41,8 +49,11 @@ def page_records(pages: DataFrame, least_revisit: int = 0) -> DataFrame:
     """One row per WARC record, in a column ``value``. See :func:`write_archives`."""
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", payload_digest(F.col("payload")))
-    first = rows.where(F.length("payload") >= least_revisit).groupBy("digest").agg(F.min("page_id").alias("first"))
-    rows = rows.join(first, "digest", "left")
+    first = (
+        rows.where(F.length("payload") >= least_revisit).groupBy("digest")
+        .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    )
+    rows = rows.join(broadcast_if_small(stored(first), 64), "digest", "left")
     again = (F.col("first").isNotNull()) & ~F.col("page_id").eqNullSafe(F.col("first"))
     size = F.length("payload")
     chunks = F.transform(
@@ -84,7 +95,7 @@ def page_records(pages: DataFrame, least_revisit: int = 0) -> DataFrame:
 
 
 def write_archives(pages: DataFrame, folder: str, least_revisit: int = 0) -> None:
-    """Write pages (``page_id``, ``url``, ``html``) as uncompressed WARC files to a new folder.
+    """Write pages (``page_id``, ``url``, ``html``) as gzipped WARC files to a new folder.
 
     Of pages with equal payloads of ``least_revisit`` bytes or more, the one with the smallest id is a response
     record and the others are revisit records without a payload; repeats of that page's row are responses too.
@@ -92,11 +103,13 @@ def write_archives(pages: DataFrame, folder: str, least_revisit: int = 0) -> Non
     """
     # Two line ends close a record, so Spark's text writer can write archives.
     records = page_records(pages, least_revisit)
-    records.write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS).text(folder)
+    records.write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS).text(folder, compression="gzip")
 
 
 def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields (names in lower case) and block of every record of an archive."""
+    """Header fields (names in lower case) and block of every record of an archive, gzipped or not."""
+    if data.startswith(b"\x1f\x8b"):
+        data = gzip.decompress(data)
     at = 0
     while data.startswith(b"WARC/", at):
         end = data.index(b"\r\n\r\n", at)
