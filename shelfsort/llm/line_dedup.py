@@ -51,18 +51,23 @@ def within(a: str, b: str, edits: int) -> bool:
     return bool(reach[edits] >> (len(a) - len(b) + edits) & 1)
 
 
-@F.pandas_udf(T.LongType())
-def pair_parity(lines: pd.Series) -> pd.Series:
-    """64 parities of how often the letter pairs of a line occur. One edit changes four of them at most."""
+def _parities(lines: pd.Series) -> np.ndarray:
     codes = [np.frombuffer((line + "\0").encode("utf-32-le", "surrogatepass"), np.uint32) for line in lines]
     sizes = np.array([len(c) for c in codes])
     flat = np.concatenate(codes).astype(np.uint64)
-    pairs = (flat * np.uint64(0x9E3779B97F4A7C15) + np.append(flat[1:], flat[:1]) * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(58)
-    bits = np.left_shift(np.uint64(1), pairs)
+    pairs = flat * np.uint64(0x9E3779B97F4A7C15) + np.append(flat[1:], flat[:1]) * np.uint64(0xC2B2AE3D27D4EB4F)
+    bits = np.left_shift(np.uint64(1), pairs >> np.uint64(58))
     ends = np.cumsum(sizes)
     bits[ends - 1] = 0  # the closing zero is no letter
     bits[ends[sizes > 1] - 2] = 0
-    return pd.Series(np.bitwise_xor.reduceat(bits, ends - sizes).view(np.int64))
+    return np.bitwise_xor.reduceat(bits, ends - sizes).view(np.int64)
+
+
+@F.pandas_udf(T.LongType())
+def pair_parity(lines: pd.Series) -> pd.Series:
+    """64 parities of how often the letter pairs of a line occur. One edit changes four of them at most."""
+    pieces = [_parities(lines.iloc[i : i + 500]) for i in range(0, len(lines), 500)]
+    return pd.Series(np.concatenate(pieces) if pieces else np.zeros(0, np.int64))
 
 
 @F.pandas_udf(T.BooleanType())
