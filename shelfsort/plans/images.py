@@ -343,9 +343,9 @@ def embed_frame(images: DataFrame, model: str = "iv4", encoder_factory=projectio
 def pending_embeddings(spark: SparkSession, data_dir: str, model: str = "iv4", dim: int = 64, store: str | None = None) -> DataFrame:
     """Readable images with no stored vector of ``model`` and length ``dim`` (in the table or an appended store)."""
     vectors = read_table(spark, data_dir, "image_vectors").select("name", "model", "vector")
-    if store is not None:
-        if path_exists(spark, store):
-            vectors = vectors.unionByName(spark.read.parquet(store).select("name", "model", "vector"))
+    store = store or work_path(spark, "embeddings", data_dir, model)
+    if path_exists(spark, store):
+        vectors = vectors.unionByName(spark.read.parquet(store).select("name", "model", "vector"))
     done = vectors.where((F.col("model") == F.lit(model)) & (F.size("vector") == F.lit(dim))).select(
         F.col("name").alias("path")
     ).distinct()

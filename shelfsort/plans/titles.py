@@ -149,7 +149,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         .option("nullValue", "\u0001")
         .option("mode", "FAILFAST")
         .csv(folder)
-        .select("split", "tokens", "category_seq", "product_seq")
+        # The reader gives null for a title without tokens, which was written as an empty field.
+        .select("split", F.coalesce("tokens", F.lit("")).alias("tokens"), "category_seq", "product_seq")
     )
 
 
@@ -214,7 +215,10 @@ def encode_title_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- linear title classifier
 
-def svm_model_path(spark: SparkSession, data_dir: str, n: int | None, seed: int, reg_param: float, max_iter: int) -> str:
+def svm_model_path(
+    spark: SparkSession, data_dir: str, n: int | None = S.DEFAULT_SAMPLE_SIZE, seed: int = SEED, reg_param: float = 1e-4,
+    max_iter: int = 200,
+) -> str:
     return work_path(spark, "title_svm", data_dir, n, seed, reg_param, max_iter)
 
 
@@ -238,6 +242,9 @@ def fit_or_load_svm(
         "tokens", FE.class_index_of(F.col("category_seq"), classes).alias("label")
     )
     model = svm.fit_title_svm(train, reg_param=reg_param, max_iter=max_iter)
+    # What the model says before it is saved, to compare a loaded one with.
+    held_out = prepared.where(F.col("split") == "test")
+    svm.margins(model, held_out, ["product_seq"]).write.mode("overwrite").parquet(f"{path}/margins_before")
     svm.save_model(model, classes, path, spark)
     return svm.load_model(path, spark)
 
@@ -272,16 +279,11 @@ def title_accuracy_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Margins of the title SVM before and after a save and load, compared value for value."""
-    model, classes = fit_or_load_svm(spark, data_dir)
-    test = _test_rows(spark, data_dir)
-    before = svm.margins(model, test, ["product_seq"]).withColumnRenamed("margins", "margins_before")
-    path = work_path(spark, "title_svm_roundtrip", data_dir)
-    svm.save_model(model, classes, path, spark)
-    loaded, loaded_classes = svm.load_model(path, spark)
-    if loaded_classes != classes:
-        raise AssertionError("class list changed in the round trip")
-    after = svm.margins(loaded, test, ["product_seq"]).withColumnRenamed("margins", "margins_after")
+    """Margins of the title SVM as it was fitted, and after a save and load, compared value for value."""
+    loaded, _ = fit_or_load_svm(spark, data_dir)
+    path = svm_model_path(spark, data_dir)
+    before = spark.read.parquet(f"{path}/margins_before").withColumnRenamed("margins", "margins_before")
+    after = svm.margins(loaded, _test_rows(spark, data_dir), ["product_seq"]).withColumnRenamed("margins", "margins_after")
     return before.join(after, "product_seq").withColumn("same", F.col("margins_before") == F.col("margins_after"))
 
 

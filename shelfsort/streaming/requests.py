@@ -1,9 +1,9 @@
 """Classification requests as a Structured Streaming job.
 
 Requests are read as a file stream.  Repeated deliveries of a request are
-dropped with ``dropDuplicatesWithinWatermark`` on ``request_id``: the watermark
-on ``received_at`` bounds the dedup state, and its delay (default 7 days) is
-wider than the lateness requests show, so late requests are kept.  Results are
+dropped by ``request_id`` alone, however late they or the request itself come:
+there is no watermark that could drop a late request.  The ids seen so far are
+kept in a RocksDB state store, on disk rather than in memory.  Results are
 written per micro-batch into a folder named by the batch id, overwritten on
 replay, so a restart from the checkpoint neither loses nor repeats a request.
 Models are loaded once when the stream starts, not per request or batch.
@@ -21,25 +21,30 @@ REQUEST_SCHEMA = "request_id bigint, received_at timestamp, product_name string,
 BLANK = r"^(?U)\s*$"
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def request_stream(
-    spark: SparkSession, source: str, file_glob: str = "*.parquet", max_files_per_trigger: int = 1, watermark: str = "7 days"
+    spark: SparkSession, source: str, file_glob: str = "*.parquet", max_files_per_trigger: int = 1
 ) -> DataFrame:
-    """Deduplicated streaming DataFrame of the request files in folder ``source`` whose names match ``file_glob``."""
+    """Deduplicated streaming DataFrame of the request files under ``source``: one file, or a folder of part files."""
+    spark.conf.set(STATE_STORE, ROCKSDB)
     raw = (
         spark.readStream.schema(REQUEST_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("pathGlobFilter", file_glob)
         .parquet(source)
     )
-    return raw.withWatermark("received_at", watermark).dropDuplicatesWithinWatermark(["request_id"])
+    return raw.dropDuplicates(["request_id"])
 
 
 def dedup_requests(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, file_glob: str = "*.parquet", watermark: str = "7 days"
+    spark: SparkSession, source: str, sink: str, checkpoint: str, file_glob: str = "*.parquet"
 ) -> DataFrame:
     """Run the dedup stream over everything available now; return the stored result."""
     query = (
-        request_stream(spark, source, file_glob, watermark=watermark)
+        request_stream(spark, source, file_glob)
         .writeStream.format("parquet")
         .option("path", sink)
         .option("checkpointLocation", checkpoint)
@@ -54,7 +59,7 @@ def dedup_requests(
 def request_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct request once, with the fields of its first delivery, from a restartable stream."""
     root = work_path(spark, "request_dedup", data_dir)
-    return dedup_requests(spark, data_dir, f"{root}/out", f"{root}/checkpoint", "requests.parquet")
+    return dedup_requests(spark, f"{data_dir}/requests.parquet", f"{root}/out", f"{root}/checkpoint")
 
 
 def classify_batch(classifier: TitleImageClassifier, batch: DataFrame) -> DataFrame:
@@ -95,4 +100,4 @@ def classify_requests(
 def classify_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct request classified from its title and image URL, by a restartable stream."""
     root = work_path(spark, "request_classify", data_dir)
-    return classify_requests(spark, data_dir, data_dir, f"{root}/out", f"{root}/checkpoint", "requests.parquet")
+    return classify_requests(spark, data_dir, f"{data_dir}/requests.parquet", f"{root}/out", f"{root}/checkpoint")

@@ -75,3 +75,25 @@ def test_classify_stream_equals_batch(spark, sf01):
     assert stream == batch
     blank = [k for k, v in stream.items() if v[0] == "rejected"]
     assert blank and all(stream[k][1] is None for k in blank)
+
+
+def test_late_requests_are_kept(spark, data_root):
+    # The odd table's requests come in no order of time; they are made up into eight deliveries here.
+    odd = f"{data_root}/odd"
+    folder, chunks = _arrivals(spark, odd, 8)
+    work = tempfile.mkdtemp(prefix="late-")
+    want = {r["request_id"] for r in spark.read.parquet(f"{odd}/requests.parquet").collect()}
+    for part in (range(5), range(5, 8)):
+        for k in part:
+            _deliver(spark, folder, chunks[k], k)
+        got = [r["request_id"] for r in R.dedup_requests(spark, folder, f"{work}/out", f"{work}/ckpt").collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_requests_table_may_be_a_folder(spark, sf001):
+    data = tempfile.mkdtemp(prefix="folder-")
+    rows = spark.read.parquet(f"{sf001}/requests.parquet")
+    rows.repartition(3).write.parquet(f"{data}/requests.parquet")
+    want = {r["request_id"] for r in rows.collect()}
+    assert {r["request_id"] for r in R.request_stream_dedup(spark, data).collect()} == want
+    assert {r["request_id"] for r in R.request_stream_dedup(spark, sf001).collect()} == want
