@@ -56,10 +56,23 @@ def dedup_requests(
     return spark.read.schema(REQUEST_SCHEMA).parquet(sink)
 
 
+def requests_source(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Folder and file pattern of the requests table, which is one file or a folder of part files.
+
+    A file stream reads folders only, so a single file is picked from its parent by name.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/requests.parquet")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(path).isDirectory():
+        return f"{data_dir}/requests.parquet", "*.parquet"
+    return data_dir, "requests.parquet"
+
+
 def request_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct request once, with the fields of its first delivery, from a restartable stream."""
     root = work_path(spark, "request_dedup", data_dir)
-    return dedup_requests(spark, f"{data_dir}/requests.parquet", f"{root}/out", f"{root}/checkpoint")
+    source, files = requests_source(spark, data_dir)
+    return dedup_requests(spark, source, f"{root}/out", f"{root}/checkpoint", files)
 
 
 def classify_batch(classifier: TitleImageClassifier, batch: DataFrame) -> DataFrame:
@@ -100,4 +113,5 @@ def classify_requests(
 def classify_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct request classified from its title and image URL, by a restartable stream."""
     root = work_path(spark, "request_classify", data_dir)
-    return classify_requests(spark, data_dir, f"{data_dir}/requests.parquet", f"{root}/out", f"{root}/checkpoint")
+    source, files = requests_source(spark, data_dir)
+    return classify_requests(spark, data_dir, source, f"{root}/out", f"{root}/checkpoint", files)
