@@ -94,18 +94,6 @@ def ngram_terms(words: Column, max_n: int = 4) -> Column:
     return F.concat(*parts)
 
 
-def ngram_terms_sql(words_sql: str, max_n: int = 4) -> str:
-    """SQL text of :func:`ngram_terms`, for use inside a ``SQLTransformer`` statement."""
-    parts = []
-    for n in range(1, max_n + 1):
-        parts.append(
-            f"CASE WHEN size({words_sql}) >= {n} THEN "
-            f"transform(sequence(1, size({words_sql}) - {n - 1}), i -> array_join(slice({words_sql}, i, {n}), ' ')) "
-            f"ELSE CAST(array() AS array<string>) END"
-        )
-    return "concat(" + ", ".join(parts) + ")"
-
-
 def digits_path(c: Column) -> Column:
     """Each character of the text followed by '/': 1203 -> '1/2/0/3/'."""
     return F.regexp_replace(c.cast("string"), "(.)", "$1/")

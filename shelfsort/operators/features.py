@@ -7,6 +7,7 @@ row per category) is ever brought to the driver.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,10 +54,16 @@ def title_tokens(product_name: Column) -> Column:
     return tag_tokens(strip_punctuation(product_name))
 
 
-def ngram_counts(rows: DataFrame, max_n: int = 4) -> DataFrame:
-    """(product_seq, term, n): occurrences of each word 1- to 4-gram in each token string."""
-    terms = rows.select("product_seq", F.explode(ngram_terms(title_words(F.col("tokens")), max_n)).alias("term"))
-    return terms.groupBy("product_seq", "term").agg(F.count(F.lit(1)).alias("n"))
+def ngram_counts(rows: DataFrame, max_n: int = 4, keep: Sequence[str] = ("product_seq",)) -> DataFrame:
+    """(*keep, term, n): occurrences of each word 1- to 4-gram in each row's ``tokens``, counted inside the row."""
+    words = rows.select(*keep, title_words(F.col("tokens")).alias("_words"))
+    terms = words.select(*keep, ngram_terms(F.col("_words"), max_n).alias("_terms"))
+
+    def counted(term: Column) -> Column:
+        n = F.size(F.filter("_terms", lambda other: other == term)).cast("bigint")
+        return F.struct(term.alias("term"), n.alias("n"))
+
+    return terms.select(*keep, F.inline(F.transform(F.array_distinct("_terms"), counted)))
 
 
 def tfidf(prepared: DataFrame, max_n: int = 4) -> DataFrame:
@@ -64,18 +71,16 @@ def tfidf(prepared: DataFrame, max_n: int = 4) -> DataFrame:
 
     weight = n * (ln((1 + N) / (1 + df)) + 1), divided by the row's Euclidean norm.
     """
-    counts = ngram_counts(prepared.select("product_seq", "tokens"), max_n)
-    train_keys = prepared.where(F.col("split") == "train").select("product_seq")
-    n_train = train_keys.count()
-    train_counts = counts.join(train_keys, "product_seq", "left_semi")
-    doc_freq = train_counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    weighted = counts.join(doc_freq, "term").withColumn(
-        "_w", F.col("n") * (F.log((F.lit(1.0 + n_train)) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0))
-    )
-    norms = weighted.groupBy("product_seq").agg(F.sqrt(F.sum(F.col("_w") * F.col("_w"))).alias("_norm"))
-    return weighted.join(norms, "product_seq").select(
-        "product_seq", "term", (F.col("_w") / F.col("_norm")).alias("weight")
+    is_train = F.col("split") == "train"
+    n_train = prepared.where(is_train).count()
+    counts = ngram_counts(prepared, max_n, ["product_seq", "split"])
+    doc_freq = counts.where(is_train).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    weighted = counts.join(doc_freq, "term").select(
+        "product_seq", "term",
+        (F.col("n") * (F.log(F.lit(1.0 + n_train) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0))).alias("_w"),
     )
+    norm = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(Window.partitionBy("product_seq")))
+    return weighted.select("product_seq", "term", (F.col("_w") / norm).alias("weight"))
 
 
 def max_sequence_length(prepared: DataFrame) -> DataFrame:
@@ -99,7 +104,7 @@ def vocabulary(prepared: DataFrame, n_buckets: int = 32) -> DataFrame:
     first = tokens.groupBy("token").agg(F.min(F.struct("product_seq", "pos")).alias("_first")).select(
         "token", F.col("_first.product_seq").alias("product_seq"), F.col("_first.pos").alias("pos")
     )
-    positioned = global_positions(first, ["product_seq", "pos"], _seq_buckets(train, "product_seq", n_buckets))
+    positioned = global_positions(first, ["product_seq", "pos"], _seq_buckets(first, "product_seq", n_buckets))
     return positioned.select("token", (F.col("position") + 1).cast("int").alias("token_id"))
 
 

@@ -1,10 +1,10 @@
 """Title-plus-image classification: 0.25 x title probabilities + 0.75 x image probabilities.
 
 Both the batch job and the request stream go through :func:`classify_rows`, so
-they give the same answer for the same rows.  An image is found by the product
-key its URL carries (the catalog URL spells the key digit by digit; shop URLs
-end in ``<key>_O1``); its stored vector is scored by the image head.  A
-missing, unreadable or unscored image contributes zeros, and the title decides.
+they give the same answer for the same rows.  The image of a catalog product is
+its stored one, found by the product key that its URL carries; that of a request
+or a partner product is what its address answers.  A missing or unreadable image
+contributes zeros, and the title decides.
 """
 
 from __future__ import annotations
@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsort.functions.arrays import argmax, blend, zeros
+from shelfsort.functions.arrays import argmax, blend, softmax, zeros
 from shelfsort.models import image_head as H
+from shelfsort.models import svm
 from shelfsort.models import text_cnn as C
-from shelfsort.plans import image_model, text_cnn, titles
-from shelfsort.plans.images import decode_frame
+from shelfsort.operators.features import title_tokens
+from shelfsort.plans import catalog, image_model, text_cnn, titles
+from shelfsort.plans.images import decode_frame, embed_frame
 from shelfsort.session import is_complete
 from shelfsort.sources.tables import read_table
 
@@ -25,11 +27,9 @@ IMAGE_WEIGHT = 0.75
 
 
 def url_key(url: F.Column) -> F.Column:
-    """Product key named by an image URL, or null."""
-    catalog = F.regexp_replace(F.regexp_extract(url, r"/images/((?:[0-9]/)+)img\.jpg$", 1), "/", "")
-    shop = F.regexp_extract(url, r"/([0-9]+)_O1\.[A-Za-z]+$", 1)
-    key = F.when(catalog != "", catalog).when(shop != "", shop)
-    return key.try_cast("bigint")
+    """Product key named by a catalog image URL, or null."""
+    digits = F.regexp_extract(url, r"/images/((?:[0-9]/)+)img\.jpg$", 1)
+    return F.replace(digits, F.lit("/"), F.lit("")).try_cast("bigint")
 
 
 def path_key(path: F.Column) -> F.Column:
@@ -50,7 +50,22 @@ def image_probabilities(spark: SparkSession, data_dir: str, classes: list[int])
     # One image per product: the first name in sort order.
     first = keyed.groupBy("image_key").agg(F.min("name").alias("name"))
     chosen = keyed.join(first, ["image_key", "name"])
-    scored = H.probabilities(model, chosen, ["image_key"])
+    return _in_class_order(H.probabilities(model, chosen, ["image_key"]), labels, classes)
+
+
+def address_probabilities(spark: SparkSession, data_dir: str, classes: list[int]) -> DataFrame:
+    """(image_key, image_probs) by image address: head probabilities of every readable image that an address gave.
+
+    Images are embedded where they are read; only their vectors and scores go on.
+    """
+    model, labels, _ = image_model.encoded_head(spark, data_dir)
+    answers = read_table(spark, data_dir, "image_host").where(F.col("status") == 200)
+    vectors = embed_frame(answers.select(F.col("url").alias("path"), "content")).withColumnRenamed("name", "image_key")
+    return _in_class_order(H.probabilities(model, vectors, ["image_key"]), labels, classes)
+
+
+def _in_class_order(scored: DataFrame, labels: list[int], classes: list[int]) -> DataFrame:
+    """Probabilities by label turned into ``image_probs`` by class; a class without labelled images gets 0."""
     label_arr = H.label_array(labels)
     aligned = F.transform(
         F.array(*[F.lit(int(c)) for c in classes]),
@@ -59,33 +74,42 @@ def image_probabilities(spark: SparkSession, data_dir: str, classes: list[int])
     return scored.select("image_key", aligned.alias("image_probs"))
 
 
+def choose(text: DataFrame, images: DataFrame, categories: DataFrame, classes: list[int], key: str) -> DataFrame:
+    """(key, category_seq, category_name, used_image) from title ``probs`` and the image scores of ``image_key``."""
+    joined = text.join(images, "image_key", "left")
+    image = F.coalesce(F.col("image_probs"), zeros(len(classes)))
+    best = argmax(blend(F.col("probs"), image, TEXT_WEIGHT, IMAGE_WEIGHT))
+    picked = joined.select(
+        key, F.get(H.label_array(classes), best).alias("category_seq"), F.col("image_probs").isNotNull().alias("used_image")
+    )
+    return picked.join(categories.select("category_seq", "category_name"), "category_seq", "left").select(
+        key, "category_seq", "category_name", "used_image"
+    )
+
+
 class TitleImageClassifier:
-    """Both models, loaded once: the title network's weights broadcast, the image scores of every product stored."""
+    """Both models, loaded once: the title network's weights broadcast, the scores of all images stored.
+
+    ``image_scores`` says what an ``image_key`` is: a product key (:func:`image_probabilities`) or an image address
+    (:func:`address_probabilities`).
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, image_scores=image_probabilities):
         self.spark = spark
         self.data_dir = data_dir
         self.model = text_cnn.fit_or_load(spark, data_dir)
         params, _, self.classes, run = self.model
         self.bc = spark.sparkContext.broadcast(C.to_bytes(params))
-        path = f"{run}/image_probs"
+        path = f"{run}/{image_scores.__name__}"
         if not is_complete(spark, path):
-            image_probabilities(spark, data_dir, self.classes).write.mode("overwrite").parquet(path)
+            image_scores(spark, data_dir, self.classes).write.mode("overwrite").parquet(path)
         self.images = spark.read.parquet(path)
-        self.names = read_table(spark, data_dir, "categories").select("category_seq", "category_name")
+        self.categories = read_table(spark, data_dir, "categories")
 
     def classify(self, rows: DataFrame, key: str) -> DataFrame:
         """(key, category_seq, category_name, used_image) for rows with ``product_name`` and ``image_key``."""
         text = text_cnn.title_probabilities(self.spark, self.data_dir, rows.select(key, "product_name"), key, self.model, self.bc)
-        joined = text.join(rows.select(key, "image_key"), key).join(self.images, "image_key", "left")
-        used = F.col("image_probs").isNotNull()
-        image = F.coalesce(F.col("image_probs"), zeros(len(self.classes)))
-        blended = blend(F.col("probs"), image, TEXT_WEIGHT, IMAGE_WEIGHT)
-        picked = joined.select(key, F.get(F.col("classes"), argmax(blended)).alias("category_seq"), used.alias("used_image"))
-        # The category list is a small dimension table.
-        return picked.join(F.broadcast(self.names), "category_seq", "left").select(
-            key, "category_seq", "category_name", "used_image"
-        )
+        return choose(text.join(rows.select(key, "image_key"), key), self.images, self.categories, self.classes, key)
 
 
 def classify_rows(spark: SparkSession, data_dir: str, rows: DataFrame, key: str) -> DataFrame:
@@ -98,3 +122,16 @@ def classify_products(spark: SparkSession, data_dir: str) -> DataFrame:
     products = read_table(spark, data_dir, "products").join(test, "product_seq", "left_semi")
     rows = products.select("product_seq", "product_name", url_key(F.col("img")).alias("image_key"))
     return classify_rows(spark, data_dir, rows, "product_seq")
+
+
+def classify_feed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A catalog category for every new partner product, from its title and the image at its address."""
+    model, classes = titles.fit_or_load_svm(spark, data_dir)
+    feed = catalog.feed_products(spark, data_dir).select(
+        F.lit(0).alias("part"), "product_cd", F.col("image_url").alias("image_key"),
+        title_tokens(F.coalesce("goods_name", F.lit(""))).alias("tokens"),
+    )
+    scored = svm.margins(model, feed, len(classes), key="product_cd").select("product_cd", softmax(F.col("margins"), None).alias("probs"))
+    text = scored.join(feed.select("product_cd", "image_key"), "product_cd")
+    images = address_probabilities(spark, data_dir, classes)
+    return choose(text, images, read_table(spark, data_dir, "categories"), classes, "product_cd")

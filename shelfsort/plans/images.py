@@ -11,8 +11,6 @@ filter has dropped images with nothing to join.
 from __future__ import annotations
 
 import logging
-import math
-import uuid
 
 import numpy as np
 import pandas as pd
@@ -300,23 +298,27 @@ def augment_images(
 
 # ---------------------------------------------------------------- embeddings
 
-def projection_encoder(dim: int = 64, side: int = 8, seed: int = 7):
-    """Default frozen network: resize to side x side, scale to [0, 1], project with a seeded Gaussian matrix.
+def colour_encoder(side: int = 16, bins: int = 4):
+    """Default frozen network: how much of each of ``bins ** 3`` colours an image of ``side`` x ``side`` pixels has.
 
-    It stands in for a real network (any callable from an H x W x 3 uint8
-    array to a 1-D float vector plugs in the same way).
+    A pixel is shared among its eight nearest colours, so that images of similar colours get similar vectors.  Any
+    callable from an H x W x 3 array to a 1-D float vector, such as a pretrained network, plugs in the same way.
     """
-    rng = np.random.default_rng(seed)
-    weights = rng.standard_normal((side * side * 3, dim)).astype(np.float32) / math.sqrt(side * side * 3)
 
     def encode(img: np.ndarray) -> np.ndarray:
-        small = pnm.resize_bilinear(img, side, side) / 255.0
-        return small.reshape(-1).astype(np.float32) @ weights
+        small = img if img.shape[:2] == (side, side) else pnm.resize_bilinear(img, side, side)
+        at = np.clip(small.reshape(-1, 3) / 255.0, 0.0, 1.0) * (bins - 1)
+        low = np.minimum(at.astype(int), bins - 2)
+        part = at - low
+        shares = np.zeros((bins, bins, bins))
+        for corner in np.ndindex(2, 2, 2):
+            np.add.at(shares, tuple((low + corner).T), np.where(corner, part, 1.0 - part).prod(axis=1))
+        return (shares / len(at)).ravel()
 
     return encode
 
 
-def embed_frame(images: DataFrame, model: str = "iv4", encoder_factory=projection_encoder) -> DataFrame:
+def embed_frame(images: DataFrame, model: str = "iv4", encoder_factory=colour_encoder) -> DataFrame:
     """(name, model, vector, written_at) for each readable image; the encoder is built once per task."""
 
     def run(batches):
@@ -357,21 +359,34 @@ def pending_embeddings(spark: SparkSession, data_dir: str, model: str = "iv4", d
 
 
 def embed_images(
-    spark: SparkSession, data_dir: str, model: str = "iv4", dim: int = 64, store: str | None = None, encoder_factory=projection_encoder
+    spark: SparkSession, data_dir: str, model: str = "iv4", store: str | None = None, encoder_factory=colour_encoder
 ) -> DataFrame:
-    """Embed only the images still pending for ``model`` and append them to the vector store.
+    """One vector per readable image; only images without a vector in the store are embedded and added to it.
 
-    Returns the vectors appended by this run; a rerun finds nothing pending and appends nothing.
+    The store holds the vectors of one encoder.  Those of the ``image_vectors`` table may come from another network,
+    so they are neither returned nor counted as done here.
     """
     target = store or work_path(spark, "embeddings", data_dir, model)
-    pending = pending_embeddings(spark, data_dir, model, dim, target).select("path")
-    images = read_table(spark, data_dir, "images").join(pending, "path", "left_semi")
-    fresh = embed_frame(images, model, encoder_factory)
-    batch = f"{target}_staging/{uuid.uuid4().hex}"
-    fresh.write.mode("overwrite").parquet(batch)
-    staged = spark.read.parquet(batch)
-    staged.write.mode("append").parquet(target)
-    return staged
+    images = read_table(spark, data_dir, "images").select("path", "content")
+    if path_exists(spark, target):
+        images = images.join(spark.read.parquet(target).select(F.col("name").alias("path")), "path", "left_anti")
+    embed_frame(images, model, encoder_factory).write.mode("append").parquet(target)
+    return spark.read.parquet(target)
+
+
+def embed_copies(copies: DataFrame, encoder_factory=colour_encoder) -> DataFrame:
+    """(path, vector) of each augmented copy (path, height, width, values), which has the encoder's input size."""
+
+    def run(batches):
+        encode = encoder_factory()
+        for pdf in batches:
+            vectors = [
+                np.asarray(encode(np.asarray(v).reshape(h, w, 3)), dtype=np.float32)
+                for v, h, w in zip(pdf["values"], pdf["height"], pdf["width"])
+            ]
+            yield pd.DataFrame({"path": pdf["path"], "vector": vectors})
+
+    return copies.select("path", "height", "width", "values").mapInPandas(run, "path string, vector array<float>")
 
 
 # ---------------------------------------------------------------- DuckDB statements of the same results
@@ -423,87 +438,3 @@ SELECT product_seq, split,
        'img/' || split || '/' || CAST(category_seq AS VARCHAR) || '/' || CAST(product_seq AS VARCHAR) || '.jpg' AS path
 FROM h
 """
-
-
-# ---------------------------------------------------------------- fetching
-
-def url_fetcher(timeout: float = 10.0, retries: int = 1):
-    """Default fetcher: ``urllib`` for http, https and file URLs, with one retry after a failure."""
-    import urllib.request
-
-    def fetch(url: str) -> bytes:
-        last = None
-        for _ in range(retries + 1):
-            try:
-                with urllib.request.urlopen(url, timeout=timeout) as resp:
-                    return resp.read()
-            except Exception as exc:  # recorded per row; the job goes on
-                last = exc
-        raise last
-
-    return fetch
-
-
-FETCH_SCHEMA = "product_seq long, split string, category_seq int, url string, content binary, status string, error string"
-
-
-def fetch_images(plan: DataFrame, fetcher_factory=url_fetcher, partitions: int | None = None) -> DataFrame:
-    """Fetch ``url`` of every plan row in parallel tasks; failures become rows with status failed and the error."""
-
-    def run(batches):
-        fetch = fetcher_factory()
-        for pdf in batches:
-            contents, status, errors = [], [], []
-            for url in pdf["url"]:
-                try:
-                    data = fetch(url) if url else None
-                    if not data:
-                        raise ValueError("empty response")
-                    contents.append(data)
-                    status.append("ok")
-                    errors.append(None)
-                except Exception as exc:  # one failing image does not stop the job
-                    contents.append(None)
-                    status.append("failed")
-                    errors.append(f"{type(exc).__name__}: {exc}"[:500])
-            yield pdf.assign(content=contents, status=status, error=errors)
-
-    rows = plan.select("product_seq", "split", "category_seq", "url")
-    if partitions:
-        rows = rows.repartition(partitions, "product_seq")
-    return rows.mapInPandas(run, FETCH_SCHEMA)
-
-
-def fetch_product_images(
-    spark: SparkSession,
-    data_dir: str,
-    base: str = DEFAULT_IMAGE_BASE,
-    out_dir: str | None = None,
-    fetcher_factory=url_fetcher,
-    partitions: int | None = None,
-    seed: int = 42,
-) -> DataFrame:
-    """Fetch one image per split product, store the images by split and category, and log the outcome.
-
-    The fetch result is written once (images under ``images/split=/category_seq=``,
-    one outcome row per product under ``outcomes``) and read back, so later
-    actions never fetch again.  Returns the outcome rows with the image length.
-    """
-    from shelfsort.plans.titles import holdout_split
-
-    split = holdout_split(spark, data_dir, seed=seed)
-    plan = split.select("product_seq", "split", "category_seq", image_url(F.col("product_seq"), base).alias("url"))
-    # A fresh folder per run: nothing already stored is replaced.
-    target = f"{out_dir or work_path(spark, 'fetched_images', data_dir, base)}/fetch-{uuid.uuid4().hex}"
-    fetched = fetch_images(plan, fetcher_factory, partitions or spark.sparkContext.defaultParallelism)
-    fetched.write.mode("errorifexists").parquet(f"{target}/fetched")
-    stored = spark.read.parquet(f"{target}/fetched")
-    stored.where(F.col("status") == "ok").select("product_seq", "split", "category_seq", "content").write.mode(
-        "errorifexists"
-    ).partitionBy("split", "category_seq").parquet(f"{target}/images")
-    outcomes = stored.select(
-        "product_seq", "split", "category_seq", "url", "status", "error", F.length("content").cast("bigint").alias("length")
-    )
-    counts = {r["status"]: r["count"] for r in outcomes.groupBy("status").count().collect()}
-    log.info("image fetch: %d ok, %d failed", counts.get("ok", 0), counts.get("failed", 0))
-    return outcomes

@@ -8,6 +8,9 @@ title models and all reports see the same split.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -239,31 +242,33 @@ def fit_or_load_svm(
     ts_path = training_set_path(spark, data_dir, n, seed)
     classes = FE.collect_classes(spark.read.parquet(f"{ts_path}/class_list"))
     train = prepared.where(F.col("split") == "train").select(
-        "tokens", FE.class_index_of(F.col("category_seq"), classes).alias("label")
+        F.lit(0).alias("part"), "product_seq", "tokens", FE.class_index_of(F.col("category_seq"), classes).alias("label")
     )
-    model = svm.fit_title_svm(train, reg_param=reg_param, max_iter=max_iter)
+    fitted = svm.fit(train, len(classes), reg_param, max_iter).persist(StorageLevel.MEMORY_AND_DISK)
     # What the model says before it is saved, to compare a loaded one with.
-    held_out = prepared.where(F.col("split") == "test")
-    svm.margins(model, held_out, ["product_seq"]).write.mode("overwrite").parquet(f"{path}/margins_before")
-    svm.save_model(model, classes, path, spark)
+    svm.margins(fitted, _test_rows(spark, data_dir, n, seed), len(classes)).write.mode("overwrite").parquet(f"{path}/margins_before")
+    svm.save_model(fitted, classes, path)
+    fitted.unpersist()
     return svm.load_model(path, spark)
 
 
-def _test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_title_training_set(spark, data_dir).where(F.col("split") == "test")
+def _test_rows(spark: SparkSession, data_dir: str, n: int | None = S.DEFAULT_SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
+    test = prepare_title_training_set(spark, data_dir, n, seed).where(F.col("split") == "test")
+    return test.select(F.lit(0).alias("part"), "product_seq", "category_seq", "tokens")
 
 
 def train_title_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out products with their label and the class of the largest SVM margin."""
     model, classes = fit_or_load_svm(spark, data_dir)
-    scored = svm.predict(model, _test_rows(spark, data_dir), classes, ["product_seq", "category_seq"])
-    return scored.select("product_seq", "category_seq", "predicted_seq")
+    test = _test_rows(spark, data_dir)
+    scored = svm.margins(model, test, len(classes)).join(test.select("product_seq", "category_seq"), "product_seq")
+    return scored.select("product_seq", "category_seq", svm.top_class(classes).alias("predicted_seq"))
 
 
 def score_titles_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out titles with one raw margin per class, classes in ascending numeric order."""
     model, classes = fit_or_load_svm(spark, data_dir)
-    scored = svm.margins(model, _test_rows(spark, data_dir), ["product_seq"])
+    scored = svm.margins(model, _test_rows(spark, data_dir), len(classes))
     return scored.select("product_seq", F.array(*[F.lit(c) for c in classes]).alias("classes"), "margins")
 
 
@@ -280,11 +285,43 @@ def title_accuracy_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margins of the title SVM as it was fitted, and after a save and load, compared value for value."""
-    loaded, _ = fit_or_load_svm(spark, data_dir)
-    path = svm_model_path(spark, data_dir)
-    before = spark.read.parquet(f"{path}/margins_before").withColumnRenamed("margins", "margins_before")
-    after = svm.margins(loaded, _test_rows(spark, data_dir), ["product_seq"]).withColumnRenamed("margins", "margins_after")
-    return before.join(after, "product_seq").withColumn("same", F.col("margins_before") == F.col("margins_after"))
+    loaded, classes = fit_or_load_svm(spark, data_dir)
+    before = spark.read.parquet(f"{svm_model_path(spark, data_dir)}/margins_before")
+    after = svm.margins(loaded, _test_rows(spark, data_dir), len(classes))
+    both = before.select("product_seq", F.col("margins").alias("margins_before")).join(
+        after.select("product_seq", F.col("margins").alias("margins_after")), "product_seq"
+    )
+    return both.withColumn("same", F.col("margins_before") == F.col("margins_after"))
+
+
+def find_misfiled_products(spark: SparkSession, products: DataFrame, categories: DataFrame, folds: int = 5) -> DataFrame:
+    """Products whose title fits another category better than their own, with that category and the margin between them.
+
+    The products (product_seq, product_name, category_seq) are dealt into folds by key; each title is judged by a
+    model trained on the other folds only.
+    """
+    classes = FE.collect_classes(FE.class_list(products, categories))
+    # The fold's hash differs from the one that deals training rows to shards.
+    fold = F.pmod(F.hash("product_seq", F.lit("fold")), F.lit(folds))
+    rows = products.where(F.col("category_seq").isNotNull()).select(
+        "product_seq", "category_seq", fold.alias("part"),
+        FE.title_tokens(F.coalesce("product_name", F.lit(""))).alias("tokens"),
+        FE.class_index_of(F.col("category_seq"), classes).alias("label"),
+    )
+    others = F.explode(F.filter(F.sequence(F.lit(0), F.lit(folds - 1)), lambda p: p != F.col("part")))
+    model = svm.fit(rows.select(others.alias("part"), "product_seq", "tokens", "label"), len(classes))
+    path = f"{work_path(spark, 'misfiled')}/{uuid.uuid4().hex}"
+    svm.save_model(model, classes, path)
+    model, _ = svm.load_model(path, spark)
+    judged = svm.margins(model, rows, len(classes)).join(rows.select("product_seq", "category_seq", "label"), "product_seq")
+    found = judged.select(
+        "product_seq", "category_seq", svm.top_class(classes).alias("suggested_seq"),
+        (F.array_max("margins") - F.get("margins", F.col("label"))).alias("doubt"),
+    ).where(F.col("suggested_seq") != F.col("category_seq"))
+    names = categories.groupBy(F.col("category_seq").alias("suggested_seq")).agg(F.min("category_name").alias("suggested_name"))
+    return found.join(names, "suggested_seq", "left").select(
+        "product_seq", "category_seq", "suggested_seq", "suggested_name", "doubt"
+    )
 
 
 # ---------------------------------------------------------------- DuckDB statements of the same results

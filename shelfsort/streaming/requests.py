@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsort.plans.classify import TitleImageClassifier, url_key
+from shelfsort.plans.classify import TitleImageClassifier, address_probabilities
 from shelfsort.session import work_path
 
 REQUEST_SCHEMA = "request_id bigint, received_at timestamp, product_name string, image_url string"
@@ -78,7 +78,7 @@ def request_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_batch(classifier: TitleImageClassifier, batch: DataFrame) -> DataFrame:
     """(request_id, status, category_seq, category_name, used_image) for one batch of requests."""
     ok = F.col("product_name").isNotNull() & ~F.col("product_name").rlike(BLANK)
-    accepted = batch.where(ok).select("request_id", "product_name", url_key(F.col("image_url")).alias("image_key"))
+    accepted = batch.where(ok).select("request_id", "product_name", F.col("image_url").alias("image_key"))
     classified = classifier.classify(accepted, "request_id").select(
         "request_id", F.lit("ok").alias("status"), "category_seq", "category_name", "used_image"
     )
@@ -94,7 +94,7 @@ def classify_requests(
 ) -> DataFrame:
     """Classify every request of the stream under ``source``, one output folder per micro-batch."""
     # Both models are loaded once, before the stream starts; every batch reuses them.
-    classifier = TitleImageClassifier(spark, data_dir)
+    classifier = TitleImageClassifier(spark, data_dir, address_probabilities)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         classify_batch(classifier, batch).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")

@@ -117,15 +117,16 @@ def test_balanced_sample_draws(spark, data_root):
     assert sorted(r["path"] for r in everything) == sorted(truth)
 
 
-def test_embedding_rerun_embeds_nothing(spark, data_root):
+def test_every_run_gives_one_vector_per_readable_image(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.01")
     store = os.path.join(tempfile.mkdtemp(prefix="emb-"), "vectors")
-    pending = images.pending_embeddings(spark, data_dir)
-    first = images.embed_images(spark, data_dir, store=store)
-    assert sorted(r["name"] for r in first.collect()) == sorted(r["path"] for r in pending.collect())
-    assert first.where(F.size("vector") != 64).count() == 0
+    readable = images.repair_images(spark, data_dir).where(F.col("status") != "failed")
+    paths = sorted(r["path"] for r in readable.select("path").collect())
+    for _ in range(2):
+        got = images.embed_images(spark, data_dir, store=store)
+        assert sorted(r["name"] for r in got.select("name").collect()) == paths
+    assert got.where(F.size("vector") != 64).count() == 0
     assert images.pending_embeddings(spark, data_dir, store=store).count() == 0
-    assert images.embed_images(spark, data_dir, store=store).count() == 0
 
 
 def test_augmented_copies_are_repeatable(spark, data_root):
