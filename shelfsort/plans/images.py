@@ -3,9 +3,8 @@
 File listing, labels, hashes, splits and counts are column expressions over the
 ``images`` table; only the byte work (decoding, pixel conversion, cropping,
 resizing, encoding) runs in Python, as ``mapInPandas`` over Arrow batches with
-NumPy.  Image bytes are never shuffled: decoding is a narrow stage, and joins
-to boxes or vectors move keys and small columns only, after a ``left_semi``
-filter has dropped images with nothing to join.
+NumPy.  Joins that pick images by path move their bytes only when the paths are
+too many to broadcast.
 """
 
 from __future__ import annotations

@@ -71,7 +71,8 @@ def test_dedup_stream_survives_restart(spark, sf01):
 def test_classify_stream_equals_batch(spark, sf01):
     stream = {r["request_id"]: tuple(r)[1:] for r in R.classify_request_stream(spark, sf01).collect()}
     batch_rows = spark.read.parquet(f"{sf01}/requests.parquet").dropDuplicates(["request_id"])
-    batch = {r["request_id"]: tuple(r)[1:] for r in R.classify_batch(classify.TitleImageClassifier(spark, sf01), batch_rows).collect()}
+    classifier = classify.TitleImageClassifier(spark, sf01, classify.address_probabilities)
+    batch = {r["request_id"]: tuple(r)[1:] for r in R.classify_batch(classifier, batch_rows).collect()}
     assert stream == batch
     blank = [k for k, v in stream.items() if v[0] == "rejected"]
     assert blank and all(stream[k][1] is None for k in blank)

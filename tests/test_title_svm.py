@@ -1,8 +1,10 @@
 import os
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from shelfsort.models import svm
 from shelfsort.plans import titles
 
 
@@ -35,3 +37,12 @@ def test_model_round_trip_scores_the_same(spark, sf01):
     for _ in range(2):
         rows = titles.model_roundtrip(spark, sf01).collect()
         assert rows and all(r["same"] for r in rows)
+
+
+def test_solver_separates_rows_by_their_term():
+    # Four rows of one term each; the term says the class.
+    labels = np.array([0, 1, 2, 1])
+    weights = svm.solve(np.arange(5), labels, np.ones(4), labels, 3, 3, reg_param=1e-4, max_passes=200, tol=0.01)
+    scores = weights[labels] + weights[-1]
+    assert (scores.argmax(axis=1) == labels).all()
+    assert (scores[np.arange(4), labels] > 0.9).all()
