@@ -78,10 +78,26 @@ def product_code(length: int) -> ProductCode:
     return ProductCode(length)
 
 
+def least_reached(close: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Smallest id that every vector reaches over the links in ``close``, a symmetric matrix."""
+    least = ids.copy()
+    unseen = np.ones(len(ids), bool)
+    for i in np.argsort(ids):
+        if not unseen[i]:
+            continue
+        unseen[i] = False
+        front = np.array([i])
+        while len(front):
+            least[front] = ids[i]
+            front = np.flatnonzero(close[front].any(axis=0) & unseen)
+            unseen[front] = False
+    return least
+
+
 def compare_group(group: dict[str, np.ndarray], cosine: float) -> pd.DataFrame | None:
-    """Links of the vectors that share one filter, as counts and as one edge to a linked vector per vector.
+    """Number of links of each vector in one filter, and the smallest id it reaches over them.
 
-    A pair is counted only in the first filter that both vectors pass.
+    A pair is linked only in the first filter that both vectors pass.
     """
     vectors = np.frombuffer(b"".join(group["unit"]), np.float64).reshape(len(group["unit"]), -1)
     close = vectors @ vectors.T >= cosine
@@ -100,10 +116,10 @@ def compare_group(group: dict[str, np.ndarray], cosine: float) -> pd.DataFrame |
         has = np.zeros((len(some), len(names)), np.float32)
         has[np.repeat(np.arange(len(some)), [len(x) for x in earlier]), code] = 1
         close &= has @ has.T == 0
-    ids = group["node"][some]
-    least = np.where(close, ids[None, :], np.iinfo(np.int64).max).min(axis=1)
-    out = pd.DataFrame({"node": ids, "links": close @ group["copies"][some], "other": least})
-    return out[out["links"] > 0]
+    linked = np.flatnonzero(close.any(axis=0))
+    close = close[np.ix_(linked, linked)]
+    ids, copies = group["node"][some][linked], group["copies"][some][linked]
+    return pd.DataFrame({"node": ids, "links": close @ copies, "other": least_reached(close, ids)})
 
 
 def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from shelfsort.llm.components import connected_components
-from shelfsort.llm.embedding_dedup import near_vectors
+from shelfsort.llm.embedding_dedup import compare_group, near_vectors
 from shelfsort.llm.line_dedup import drop_repeated_lines, kept_lines, within
 from shelfsort.llm.minhash_dedup import drop_near_duplicates, near_duplicates
 
@@ -78,6 +78,22 @@ def test_near_vectors_match_brute_force(spark):
     assert got == {i: (degree[i], want[i], want[i] == i) for i, _ in rows}
 
 
+def test_chain_of_near_vectors_is_one_component(spark):
+    # 1-5-6-2: neighbours are 20 degrees apart, all others too far.
+    angle = {1: 0, 5: 20, 6: 40, 2: 60}
+    rows = [(i, [float(np.cos(np.radians(x))), float(np.sin(np.radians(x)))] + [0.0] * 62) for i, x in angle.items()]
+    unit = np.array([v for _, v in rows])
+    group = {
+        "unit": np.array([v.tobytes() for v in unit], object), "node": np.array(list(angle)), "copies": np.ones(4, np.int64),
+        "filters": np.array([np.array([7], np.int32).tobytes()] * 4, object), "place": np.full(4, 7),
+        "block": np.zeros(4, int), "block_a": np.zeros(4, int), "block_b": np.zeros(4, int),
+    }
+    found = compare_group(group, 0.9)
+    assert dict(zip(found["node"], zip(found["links"], found["other"]))) == {1: (1, 1), 5: (2, 1), 6: (2, 1), 2: (1, 1)}
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == {1: (1, 1), 5: (2, 1), 6: (2, 1), 2: (1, 1)}
+
+
 def distance(a, b):
     line = list(range(len(b) + 1))
     for i, x in enumerate(a):
