@@ -2,9 +2,9 @@
 
 The standard library's parser gives a stream of tags and text. Text is gathered in blocks, as a browser would
 show them on lines of their own. Parts that are marked as something else than content (menus, adverts, forms,
-comments and so on) are left out. Of the rest, an article that is marked as one is taken whole. On pages without
-one, every block's ratio of text to tags is smoothed over its neighbours, the ratios are split in a low and a
-high cluster, and each part of the page that has a block in the high cluster is taken.
+comments and so on) are left out. Every other block's ratio of text to tags is smoothed over its neighbours, the
+ratios are split in a low and a high cluster, and each part of the page that has a block in the high cluster is
+taken whole. What is marked as article or main is one part, which weighs more the more of the text it holds.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ BLOCKS = frozenset(
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLES = frozenset(("article", "main"))
 PARTS = frozenset("article main section div td body".split())
+#: The part that all articles of a page make.
+MARKED = -1
 _NAMES = re.compile(r"[a-z]+")
 
 
@@ -107,12 +109,12 @@ class _Blocks(HTMLParser):
             self.text.append(data)
 
 
-def dense(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
-    """Blocks whose smoothed ratio of text to tags belongs to the higher of two clusters."""
+def dense(lengths: np.ndarray, tags: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Blocks whose smoothed and weighted ratio of text to tags belongs to the higher of two clusters."""
     ratio = lengths / np.maximum(tags, 1)
     kernel = np.exp(-0.5 * np.arange(-2, 3) ** 2.0)
     weight = np.convolve(np.ones(len(ratio)), kernel)[2:-2]
-    smooth = np.convolve(ratio, kernel)[2:-2] / weight
+    smooth = np.convolve(ratio, kernel)[2:-2] / weight * weights
     bound = (smooth.min() + smooth.max()) / 2
     while True:  # two means in one dimension; the bound moves one way, so this ends
         low, high = smooth[smooth < bound], smooth[smooth >= bound]
@@ -131,11 +133,13 @@ def main_text(html: str | None) -> str:
     blocks = parser.blocks
     if not blocks:
         return ""
-    if any(article for *_, article in blocks):
-        return "\n".join(text for text, _, _, article in blocks if article)
-    high = dense(np.array([len(b[0]) for b in blocks], float), np.array([b[1] for b in blocks], float))
+    blocks = [(text, tags, MARKED if article else part) for text, tags, part, article in blocks]
+    lengths = np.array([len(b[0]) for b in blocks], float)
+    marked = np.array([b[2] == MARKED for b in blocks])
+    weights = np.where(marked, lengths.sum() / max(lengths[~marked].sum(), 1.0), 1.0)
+    high = dense(lengths, np.array([b[1] for b in blocks], float), weights)
     parts = {block[2] for block, chosen in zip(blocks, high) if chosen}
-    return "\n".join(text for text, _, part, _ in blocks if part in parts)
+    return "\n".join(text for text, _, part in blocks if part in parts)
 
 
 def extract_text(html: Column) -> Column:

@@ -88,6 +88,9 @@ def test_pages_survive_archives(spark):
     ("<nav>menu</nav><article><h1>A  b</h1><p>c <i>d</i>e<br><p>f &lt;g<aside>x</aside></article><footer>y</footer>", "A b\nc de\nf <g"),
     ("<div id=menu><a>x</a></div><div><p>" + "long text " * 30 + "</p><p>end</p></div><ul><li><a>1</a><li><a>2</a></ul>", ("long text " * 30).strip() + "\nend"),
     ("<article><p>a</p><div class='user-comments'><p>no</p></div><script>var x = '</p>'</script><form>q</form></article>", "a"),
+    # The main text is in a plain part beside article cards.
+    ("<div><p>" + "long text " * 30 + "</p><p>" + "more text " * 30 + "</p></div>" + "<article><h2>Card</h2><p>tease</p></article>" * 3,
+     ("long text " * 30).strip() + "\n" + ("more text " * 30).strip()),
 ])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
