@@ -10,7 +10,9 @@ taken whole. What is marked as article or main is one part, which weighs more th
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,7 +24,8 @@ LEFT_OUT = frozenset(
     "head script style noscript template svg math canvas iframe object nav footer aside form button select "
     "textarea dialog menu audio video".split()
 )
-#: Words in the class, id or role of an element that holds no text of the article.
+#: Words in the class, id or role of an element that holds no text of the article. As such words also describe
+#: wrappers ("has-sidebar"), an element with the article or most of the text stays all the same.
 LEFT_OUT_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsored sponsor promo banner cookie cookies consent notice notices popup "
     "modal newsletter subscribe menu nav navbar navigation breadcrumb breadcrumbs sidebar footer masthead comment "
@@ -37,29 +40,39 @@ BLOCKS = frozenset(
 #: Elements without content, which no end tag follows.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLES = frozenset(("article", "main"))
-PARTS = frozenset("article main section div td body".split())
+PARTS = frozenset("section div td body".split())
 #: The part that all articles of a page make.
 MARKED = -1
 _NAMES = re.compile(r"[a-z]+")
 
 
+class Block(NamedTuple):
+    text: str
+    tags: int
+    part: int
+    marked: int  # innermost article or main around it, 0 for none
+    named: int  # innermost element around it with a name of LEFT_OUT_NAMES, 0 for none
+
+
 class _Blocks(HTMLParser):
-    """Blocks of text with their number of tags, the part of the page they are in, and whether it is an article."""
+    """Blocks of text with their number of tags and what they are in."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int, bool]] = []
-        self.open: list[tuple[str, bool, int, bool]] = []  # tag, left out, part, in an article
+        self.blocks: list[Block] = []
+        self.open: list[tuple[str, bool, int, int, int]] = []  # tag, left out, part, marked, named
+        self.marks = [("", 0)]  # tag of every article and main, and the named element it is or is in
+        self.around = [0]  # for every named element, the next one around it
         self.text: list[str] = []
         self.tags = 0
         self.parts = 0
-        self.left_out, self.part, self.article = False, 0, False
+        self.left_out, self.part, self.marked, self.named = False, 0, 0, 0
 
     def end_block(self) -> None:
         if self.text:
             text = " ".join("".join(self.text).split())
             if text:
-                self.blocks.append((text, self.tags, self.part, self.article))
+                self.blocks.append(Block(text, self.tags, self.part, self.marked, self.named))
                 self.tags = 0
             self.text = []
 
@@ -71,19 +84,26 @@ class _Blocks(HTMLParser):
             self.text.append(" ")
         if tag in EMPTY:
             return
-        self.open.append((tag, self.left_out, self.part, self.article))
+        self.open.append((tag, self.left_out, self.part, self.marked, self.named))
         if self.left_out:
             return
-        if tag in LEFT_OUT or (tag == "header" and not self.article) or (attrs and tag not in ("html", "body") and self.named(attrs)):
+        if tag in LEFT_OUT or (tag == "header" and not self.marked):
             self.end_block()
             self.left_out = True
-        elif tag in PARTS and not self.article:
+            return
+        if attrs and tag not in ("html", "body") and self.has_name(attrs):
+            self.end_block()
+            self.around.append(self.named)
+            self.named = len(self.around) - 1
+        if tag in ARTICLES:
+            self.marks.append((tag, self.named))
+            self.marked, self.part = len(self.marks) - 1, MARKED
+        elif tag in PARTS and not self.marked:
             self.parts += 1
             self.part = self.parts
-            self.article = tag in ARTICLES
 
     @staticmethod
-    def named(attrs: list[tuple[str, str | None]]) -> bool:
+    def has_name(attrs: list[tuple[str, str | None]]) -> bool:
         return any(
             name in ("class", "id", "role") and value and not LEFT_OUT_NAMES.isdisjoint(_NAMES.findall(value.lower()))
             for name, value in attrs
@@ -100,7 +120,9 @@ class _Blocks(HTMLParser):
             if self.open[i][0] == tag:
                 if self.left_out and not self.open[i][1]:
                     self.text = []
-                _, self.left_out, self.part, self.article = self.open[i]
+                if self.named != self.open[i][4]:
+                    self.end_block()
+                _, self.left_out, self.part, self.marked, self.named = self.open[i]
                 del self.open[i:]
                 break
 
@@ -109,6 +131,35 @@ class _Blocks(HTMLParser):
             self.text.append(data)
 
 
+    def content(self) -> tuple[list[Block], bool]:
+        """Blocks outside the elements left out by name, and whether one of those stays only for its size.
+
+        The largest article and the main element stay, with all that is around them, and so does an element
+        with over twice the text of the rest of the page.
+        """
+        sizes, held = [0] * len(self.marks), [0] * len(self.around)
+        for block in self.blocks:
+            sizes[block.marked] += len(block.text)
+            for name in self.names_around(block.named):
+                held[name] += len(block.text)
+        articles = [i for i, (tag, _) in enumerate(self.marks) if tag == "article"]
+        kept = [i for i, (tag, _) in enumerate(self.marks) if tag == "main"] + sorted(articles, key=sizes.__getitem__)[-1:]
+        stay = {name for i in kept for name in self.names_around(self.marks[i][1])}
+        large = {name for name, size in enumerate(held) if 3 * size > 2 * sum(sizes)} - stay
+        out, tags = [], 0
+        for block in self.blocks:
+            tags += block.tags
+            if all(name in stay or name in large for name in self.names_around(block.named)):
+                out.append(block._replace(tags=tags))
+                tags = 0
+        return out, bool(large)
+
+    def names_around(self, name: int) -> Iterator[int]:
+        while name:
+            yield name
+            name = self.around[name]
+
+
 def dense(lengths: np.ndarray, tags: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Blocks whose smoothed and weighted ratio of text to tags belongs to the higher of two clusters."""
     ratio = lengths / np.maximum(tags, 1)
@@ -130,16 +181,17 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    blocks = parser.blocks
+    blocks, doubtful = parser.content()
     if not blocks:
         return ""
-    blocks = [(text, tags, MARKED if article else part) for text, tags, part, article in blocks]
-    lengths = np.array([len(b[0]) for b in blocks], float)
-    marked = np.array([b[2] == MARKED for b in blocks])
+    lengths = np.array([len(block.text) for block in blocks], float)
+    marked = np.array([block.part == MARKED for block in blocks])
     weights = np.where(marked, lengths.sum() / max(lengths[~marked].sum(), 1.0), 1.0)
-    high = dense(lengths, np.array([b[1] for b in blocks], float), weights)
-    parts = {block[2] for block, chosen in zip(blocks, high) if chosen}
-    return "\n".join(text for text, _, part in blocks if part in parts)
+    high = dense(lengths, np.array([block.tags for block in blocks], float), weights)
+    parts = {block.part for block, chosen in zip(blocks, high) if chosen}
+    if doubtful:  # long comments must not push out a short article
+        parts.add(MARKED)
+    return "\n".join(block.text for block in blocks if block.part in parts)
 
 
 def extract_text(html: Column) -> Column:

@@ -91,6 +91,12 @@ def test_pages_survive_archives(spark):
     # The main text is in a plain part beside article cards.
     ("<div><p>" + "long text " * 30 + "</p><p>" + "more text " * 30 + "</p></div>" + "<article><h2>Card</h2><p>tease</p></article>" * 3,
      ("long text " * 30).strip() + "\n" + ("more text " * 30).strip()),
+    # Names of wrappers that tell what else is on the page.
+    ("<div class='content has-sidebar'><article><p>a b c</p></article><div class='sidebar'>x</div></div>", "a b c"),
+    ("<article class='post category-social comments-open'><p>a b c</p><p>d</p></article><div id='comments'><article>x</article></div>", "a b c\nd"),
+    ("<div class='content has-sidebar'><p>" + "long text " * 30 + "</p></div><div class='ad'>x</div>", ("long text " * 30).strip()),
+    # Short article, long comments.
+    ("<article><p>a b c</p></article><div class='comments'><p>" + "long text " * 30 + "</p></div>", "a b c\n" + ("long text " * 30).strip()),
 ])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
