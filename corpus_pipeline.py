@@ -23,7 +23,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Texts without the lines that an earlier document has, up to one edit."""
+    """Texts without the lines that an earlier document has, up to two edits."""
     return drop_repeated_lines(docs)
 
 

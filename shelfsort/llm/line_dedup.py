@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from shelfsort.llm.tables import broadcast_if_small, stored
 
 #: Edits between lines that count as the same, and characters from which lines are compared that way.
-EDITS, NEAR_CHARS = 1, 20
+EDITS, NEAR_CHARS = 2, 20
 #: Stands for a missing document id; such documents come last.
 NO_ID = 2**63 - 1
 

@@ -65,7 +65,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines of every document that no earlier line of any document repeats, up to one edit."""
+    """Lines of every document that no earlier line of any document repeats, up to two edits."""
     docs = _table(spark, data_dir, "documents")
     kept = line_dedup.kept_lines(docs)
     lines = F.size(F.filter(F.split("text", "\n"), lambda line: line != ""))

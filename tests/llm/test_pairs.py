@@ -104,6 +104,13 @@ def distance(a, b):
     return line[-1]
 
 
+def test_years_in_long_lines_do_not_keep_them_apart(spark):
+    # A made-up licence line.
+    text = "Copyright {} by the authors; " + "permission is granted to copy and change this text. " * 4
+    docs = spark.createDataFrame([(1, text.format("2019, 2019")), (2, text.format("2021, 2019")), (3, text.format("2345, 2019"))], "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in drop_repeated_lines(docs).collect()) == [1, 3]
+
+
 def test_banded_distance():
     draw = random.Random(2)
     for _ in range(3000):
