@@ -16,13 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsort.llm.labelled import held_out
-from shelfsort.llm.tables import share_of_rows
 
 DIMENSIONS = 512
 #: Letters share this many vectors: one for what stands between words, one for each of a-z, 37 for all others.
 LETTERS = 64
-#: Documents the prototypes are made of, at most about.
-TRAINING_ROWS = 8_000
 UNKNOWN = "und"
 
 
@@ -82,10 +79,8 @@ def _pieces(texts: pd.Series, most: int = 400_000) -> Iterator[list[str | None]]
         yield held
 
 
-def fit_languages(
-    docs: DataFrame, folds: int = 5, fold: int = 0, rows: int = TRAINING_ROWS
-) -> tuple[list[str], np.ndarray]:
-    """Names and prototypes of the languages of labelled documents outside the fold held out."""
+def fit_languages(docs: DataFrame, folds: int = 5, fold: int = 0) -> tuple[list[str], np.ndarray]:
+    """Names and prototypes of the languages of all labelled documents outside the fold held out."""
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
@@ -96,8 +91,7 @@ def fit_languages(
         yield pd.DataFrame({"lang": list(sums), "total": [v.tolist() for v in sums.values()]})
 
     known = docs.where(~held_out(F.col("doc_id"), folds, fold)).where("lang is not null and text is not null")
-    sample = share_of_rows(known.select("doc_id", "lang", "text"), rows, "doc_id").select("lang", "text")
-    part = sample.mapInPandas(add_up, "lang string, total array<double>").select("lang", F.posexplode("total"))
+    part = known.select("lang", "text").mapInPandas(add_up, "lang string, total array<double>").select("lang", F.posexplode("total"))
     sums = part.groupBy("lang", "pos").agg(F.sum("col").alias("total")).toPandas()
     table = sums.pivot(index="lang", columns="pos", values="total").sort_index()
     prototypes = table.to_numpy(float).reshape(-1, DIMENSIONS) if len(table) else np.zeros((0, DIMENSIONS))

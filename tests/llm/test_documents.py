@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shelfsort.llm import decontamination, html_text, mixing, queries, warc
+from shelfsort.llm import decontamination, html_text, language_id, mixing, queries, warc
 
 ITEMS = [("a", "one two three four five six"), ("b", "three FOUR five, nine"), ("c", "ten"), ("d", None), ("e", "..."), ("a", "seven eight nine ten")]
 
@@ -115,6 +115,13 @@ def test_languages_on_documents_held_out(spark, sf01):
     assert sum(r["lang_pred"] == r["lang"] for r in known) / len(known) >= 0.95
 
 
+def test_rare_languages_are_learned(spark):
+    docs = spark.range(100_000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") == 7, "rare").otherwise("common").alias("lang"), F.lit("the cat").alias("text")
+    )
+    assert language_id.fit_languages(docs)[0] == ["common", "rare"]
+
+
 def test_pipeline_on_odd_tables(spark, data_root):
     out = corpus_pipeline.run(spark, f"{data_root}/odd")
     docs = spark.read.parquet(f"{data_root}/odd/documents.parquet")
