@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructType
 
 from shelfsort.functions.text import DEFAULT_IMAGE_BASE, image_url
+from shelfsort.operators.sampling import DEFAULT_SAMPLE_SIZE
 from shelfsort.plans.catalog import feed_products
 from shelfsort.plans.crawl import crawl_listings
 from shelfsort.plans.titles import holdout_split
@@ -109,9 +110,13 @@ def fetch_product_images(
     out_dir: str | None = None,
     fetch: Callable[[DataFrame], DataFrame] | None = None,
     seed: int = 42,
+    n: int | None = DEFAULT_SAMPLE_SIZE,
 ) -> DataFrame:
-    """Fetch one image per split product, store it by split and category, and return every outcome."""
-    split = holdout_split(spark, data_dir, seed=seed)
+    """Fetch one image per split product, store it by split and category, and return every outcome.
+
+    The split is of a sample of ``n`` products; ``None`` takes all.
+    """
+    split = holdout_split(spark, data_dir, n, seed)
     plan = split.select("product_seq", "split", "category_seq", image_url(F.col("product_seq"), base).alias("url"))
     fetched = fetch(plan) if fetch else from_answers(plan, read_table(spark, data_dir, "image_host"))
     # A fresh folder per run: nothing already stored is replaced.

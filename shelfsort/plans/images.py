@@ -122,12 +122,13 @@ def balanced_sample(
 
 
 def image_download_plan(
-    spark: SparkSession, data_dir: str, base: str = DEFAULT_IMAGE_BASE, root: str = "img", seed: int = 42
+    spark: SparkSession, data_dir: str, base: str = DEFAULT_IMAGE_BASE, root: str = "img", seed: int = 42,
+    n: int | None = S.DEFAULT_SAMPLE_SIZE,
 ) -> DataFrame:
-    """Each split product's image URL and the path its image is stored at."""
+    """Each split product's image URL and the path its image is stored at, for a sample of ``n`` products or all (``None``)."""
     from shelfsort.plans.titles import holdout_split
 
-    split = holdout_split(spark, data_dir, seed=seed)
+    split = holdout_split(spark, data_dir, n, seed)
     return split.select(
         "product_seq",
         "split",

@@ -1,6 +1,8 @@
 import tempfile
 
-from shelfsort.plans import downloads
+from pyspark.sql import functions as F
+
+from shelfsort.plans import downloads, images
 
 
 def test_stored_answers_decide_the_outcome(spark):
@@ -24,3 +26,11 @@ def test_network_fetch_goes_on_after_a_failure(spark):
         plan = spark.createDataFrame([("p1", f"file://{file.name}"), ("p2", "file:///no/such/file"), ("p3", None)], "item string, url string")
         got = {r["item"]: (r["status"], r["content"]) for r in downloads.from_network(plan).collect()}
     assert got == {"p1": ("ok", bytearray(b"image")), "p2": ("failed", None), "p3": ("failed", None)}
+
+
+def test_product_images_of_a_sample_or_all(spark, sf001):
+    products = spark.read.parquet(f"{sf001}/products.parquet").count()
+    nothing = [F.lit(None).cast("binary").alias("content"), F.lit("failed").alias("status"), F.lit("no answer").alias("error")]
+    for n, rows in ((5, 5), (None, products)):
+        assert images.image_download_plan(spark, sf001, n=n).count() == rows
+        assert downloads.fetch_product_images(spark, sf001, n=n, fetch=lambda plan: plan.select("*", *nothing)).count() == rows
