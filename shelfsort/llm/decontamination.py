@@ -213,13 +213,14 @@ def contaminated(percent: int = 5) -> Column:
 
 
 def decontaminate(
-    docs: DataFrame, items: DataFrame, window: int = 13, percent: int = 5, longest: int = 50
+    docs: DataFrame, items: DataFrame, window: int = 13, percent: int = 5, longest: int | None = None
 ) -> DataFrame:
     """Training documents without test items, with the columns of ``docs``.
 
     A document goes if ``percent`` or more of its words lie in passages of items. In the others, a passage of
-    over ``longest`` words is cut out of the text; all else stays as it is.
+    over ``longest`` words is cut out of the text; all else stays as it is. Without ``longest``, passages of
+    ``window`` words or more are cut.
     """
-    found = find_items(docs, items, window, longest).where(~contaminated(percent))
+    found = find_items(docs, items, window, window - 1 if longest is None else longest).where(~contaminated(percent))
     text = F.coalesce("cut", "row.text").alias("text")
     return found.select(*[text if name == "text" else F.col("row")[name].alias(name) for name in docs.columns])

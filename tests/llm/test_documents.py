@@ -44,6 +44,15 @@ def test_long_passages_are_cut_and_full_ones_go(spark):
     assert {r["doc_id"]: r["text"] for r in left.collect()} == {2: f"{clean}, . End", 3: None}
 
 
+def test_short_items_are_cut_from_long_documents(spark):
+    # Made-up items of 40 and 13 words in a document of over 1,200.
+    item, small = " ".join(f"q{i}" for i in range(40)), " ".join(f"s{i}" for i in range(13))
+    clean = " ".join(f"w{i}" for i in range(1200))
+    docs = spark.createDataFrame([(1, f"{clean} {item}. Then {small}. End")], "doc_id long, text string")
+    items = spark.createDataFrame([("a", item), ("b", small)], "item_id string, text string")
+    assert [r["text"] for r in decontamination.decontaminate(docs, items).collect()] == [f"{clean} . Then . End"]
+
+
 def test_mix_reaches_targets(spark):
     draw = random.Random(5)
     rows = [(i, " ".join("w" * draw.choice([1, 5, 40])), draw.choice(["a", "a", "a", "b", "c", None]), 7) for i in range(600)]
