@@ -7,7 +7,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsort.llm import decontamination, embedding_dedup, html_text, language_id, line_dedup, minhash_dedup, mixing, quality, toxicity, warc
+from shelfsort.llm import (
+    decontamination, embedding_dedup, fill_in_middle, filter_audit, html_text, language_id, line_dedup, minhash_dedup, mixing, quality,
+    toxicity, url_filter, warc,
+)
 from shelfsort.llm.labelled import held_out
 from shelfsort.llm.tables import stored
 from shelfsort.session import checkpoint_root
@@ -102,3 +105,30 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words the mix of all sources takes from every document."""
     mix = mixing.mix_sources(_table(spark, data_dir, "documents"), columns=("doc_id",))
     return mix.select("row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+#: Host, path, and whether the addresses there may be used.
+ADDRESS_RULES = [("net", "/", False), ("example.net", "/en/", True), ("example.com", "/de/", False), ("org", "/fr/", True)]
+
+
+def judged_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every web page may be used, by rules for its address and its aliases."""
+    rules = spark.createDataFrame(ADDRESS_RULES, "host string, path string, allow boolean")
+    judged = url_filter.judge_addresses(_table(spark, data_dir, "pages"), rules, columns=("page_id",))
+    return judged.select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each language's documents, in every order they may run in."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    return filter_audit.audit_filters(docs, labels, filter_audit.text_failures(F.col("text")), repeats="E")
+
+
+def middle_last_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, and the text that comes back from it, as digests."""
+    docs = _table(spark, data_dir, "documents")
+    made = docs.select("doc_id", fill_in_middle.fill_in_middle(F.col("text"), F.col("doc_id")).alias("made")).select("doc_id", "made.*")
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", fill_in_middle.text_digest("frames").alias("output_sha256"),
+        F.sha2(fill_in_middle.original_text("frames", "form"), 256).alias("restored_sha256"),
+    )
