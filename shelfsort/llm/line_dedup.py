@@ -1,25 +1,37 @@
 """Repeated and nearly repeated lines across documents, by a segment-partition edit join.
 
-Two lines within ``k`` edits of each other have one of ``k + 1`` segments in common, at nearly the same place.
-The shorter line of a pair is looked up by its segments, the longer one asks with the substrings that could
-match them, given both lengths. Letter-pair parities drop chance matches inside the join, and a banded
-bit-parallel edit distance confirms the rest.
+Two lines within ``k`` edits of each other have one of ``k + 1`` segments in common, at nearly the same place. The
+shorter line of a pair is found by its segments, the longer one asks with the substrings that could match them,
+given both lengths. Only hashes of lines and segments are compared first. The texts of lines that may have a
+partner are then read again, and a banded bit-parallel edit distance decides. Where very many lines share a
+segment, such as a template's beginning, what is left of them is cut in segments once more.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfsort.llm.tables import broadcast_if_small, stored
+from shelfsort.llm.shingles import mix
+from shelfsort.llm.tables import broadcast_if_small, by_group, gathered, meet_in_blocks, stored, whole_groups
 
 #: Edits between lines that count as the same, and characters from which lines are compared that way.
 EDITS, NEAR_CHARS = 2, 20
 #: Stands for a missing document id; such documents come last.
 NO_ID = 2**63 - 1
+#: Characters of text that are hashed at once.
+PIECE = 1_000_000
+#: Lines with one segment in common from which the segment alone says too little.
+CROWD = 2_000
+#: Characters that one comparing task holds from each side.
+BLOCK_CHARS = 2_000_000
+_BASE = 0x9E3779B97F4A7C15
+_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
 def within(a: str, b: str, edits: int) -> bool:
@@ -30,6 +42,14 @@ def within(a: str, b: str, edits: int) -> bool:
     """
     if abs(len(a) - len(b)) > edits:
         return False
+    begin, most = 0, min(len(a), len(b))  # what both begin with needs no edits
+    while begin < most:
+        middle = (begin + most + 1) // 2
+        if a[begin:middle] == b[begin:middle]:
+            begin = middle
+        else:
+            most = middle - 1
+    a, b = a[begin:], b[begin:]
     places: dict[str, int] = {}
     for i, c in enumerate(a):
         places[c] = places.get(c, 0) | 1 << (i + edits)
@@ -47,93 +67,231 @@ def within(a: str, b: str, edits: int) -> bool:
                 cells |= reach[k - 1] | reach[k - 1] >> 1 | before << 1 & mask
             new.append(cells)
             before = cells
+        if not before:
+            return False
         reach = new
     return bool(reach[edits] >> (len(a) - len(b) + edits) & 1)
 
 
-def _parities(lines: pd.Series) -> np.ndarray:
-    codes = [np.frombuffer((line + "\0").encode("utf-32-le", "surrogatepass"), np.uint32) for line in lines]
-    sizes = np.array([len(c) for c in codes])
-    flat = np.concatenate(codes).astype(np.uint64)
-    pairs = flat * np.uint64(0x9E3779B97F4A7C15) + np.append(flat[1:], flat[:1]) * np.uint64(0xC2B2AE3D27D4EB4F)
-    bits = np.left_shift(np.uint64(1), pairs >> np.uint64(58))
-    ends = np.cumsum(sizes)
-    bits[ends - 1] = 0  # the closing zero is no letter
-    bits[ends[sizes > 1] - 2] = 0
-    return np.bitwise_xor.reduceat(bits, ends - sizes).view(np.int64)
-
-
-@F.pandas_udf(T.LongType())
-def pair_parity(lines: pd.Series) -> pd.Series:
-    """64 parities of how often the letter pairs of a line occur. One edit changes four of them at most."""
-    pieces = [_parities(lines.iloc[i : i + 500]) for i in range(0, len(lines), 500)]
-    return pd.Series(np.concatenate(pieces) if pieces else np.zeros(0, np.int64))
-
-
-@F.pandas_udf(T.BooleanType())
-def near_lines(a: pd.Series, b: pd.Series, edits: pd.Series) -> pd.Series:
-    return pd.Series([within(x, y, k) for x, y, k in zip(a, b, edits)], dtype=bool)
-
-
-def _segment(line: Column, length: Column, i: int, shift: int, edits: int) -> Column:
-    """Key of what stands ``shift`` characters after the place of segment ``i`` of a line of ``length``."""
-    n = edits + 1
-    short = F.floor(length / n).cast("int")
-    longer = n - length % n  # the first segment that has a character more
-    start = short * i + F.greatest(F.lit(0), i - longer) + shift + 1
-    size = short + F.when(longer <= i, 1).otherwise(0)
-    return F.xxhash64(F.substring(line, start, size), length, F.lit(i))
-
-
-def distinct_lines(docs: DataFrame, edits: int, near_chars: int) -> DataFrame:
-    """First place (``doc_id``, ``line_no``) of every different line, with its keys for the edit join."""
-    lines = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    ).where("line != ''")
-    first = lines.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("at"))
-    line, size = F.col("line"), F.length("line")
-    own = [_segment(line, size, i, 0, edits) for i in range(edits + 1)]
-    asked = [
-        _segment(line, size - less, i, shift, edits)
-        for less in range(edits + 1)
-        for i in range(edits + 1)
-        for shift in range(max(-i, less - (edits - i)), min(i, less + (edits - i)) + 1)
-    ]
-    near = size >= near_chars
-    return first.select(
-        "at.doc_id", "at.line_no", F.xxhash64("line").alias("hash"), size.alias("chars"), pair_parity(line).alias("parity"),
-        F.when(near, F.array(*own)).alias("own"), F.when(near, F.array_distinct(F.array(*asked))).alias("asked"),
-    )
+def _power_tables(n: int) -> list[np.ndarray]:
+    """Powers of an odd number and of its inverse, modulo 2**64, ``n`` of each at least."""
+    if len(_powers[0]) < n:
+        for i, base in enumerate((_BASE, pow(_BASE, -1, 2**64))):
+            _powers[i] = np.cumprod(np.concatenate(([1], np.full(n * 2, base, np.uint64))), dtype=np.uint64)
+    return _powers
+
+
+def _lines(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Code points of ``text`` and a closing line feed, and where each line starts and ends."""
+    codes = np.frombuffer((text + "\n").encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    ends = np.flatnonzero(codes == 10)
+    return codes, np.concatenate(([0], ends[:-1] + 1)), ends
+
+
+def parities(text: str) -> np.ndarray:
+    """For every line, 64 parities of how often its letter pairs occur. One edit changes four of them at most."""
+    codes, starts, ends = _lines(text)
+    pairs = codes[:-1] * np.uint64(_BASE) + codes[1:] * np.uint64(0xC2B2AE3D27D4EB4F)
+    bits = np.append(np.left_shift(np.uint64(1), pairs >> np.uint64(58)), np.uint64(0))
+    bits[ends] = 0
+    bits[ends[ends > 0] - 1] = 0  # the line feed is no letter
+    return np.bitwise_xor.reduceat(bits, starts)
+
+
+def probes(text: str, edits: int, near_chars: int) -> dict[str, np.ndarray]:
+    """Segment keys of all lines of ``text``, for lines of ``near_chars`` characters or more.
+
+    Two such lines that are ``edits`` apart or less have a key in common that one of them has as its ``own``. A key
+    stands for a substring (``start``, ``size``) of a ``line``, the segment it may match, and the length of the line
+    that has this segment: by ``less`` shorter than this one.
+    """
+    codes, starts, ends = _lines(text)
+    power, inverse = _power_tables(len(codes))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes * power[: len(codes)], dtype=np.uint64)))
+    n, length, found = edits + 1, ends - starts, []
+    for less in range(n):
+        line = np.flatnonzero(length - less >= near_chars)
+        other = length[line] - less
+        short, extra = np.divmod(other, n)
+        for i in range(n):
+            size = short + (i >= n - extra)
+            place = short * i + np.maximum(0, i - (n - extra))
+            for shift in range(max(-i, less - (edits - i)), min(i, less + edits - i) + 1):
+                at = starts[line] + place + shift
+                key = (sums[at + size] - sums[at]) * inverse[at] + other.astype(np.uint64) * np.uint64(2 * n) + np.uint64(i)
+                own = np.full(len(line), not less and not shift)
+                found.append((line, mix(key).view(np.int64), np.full(len(line), less), place + shift, size, own))
+    return dict(zip(["line", "key", "less", "start", "size", "own"], map(np.concatenate, zip(*found))))
+
+
+def pieces(texts: Iterable[str], *lists: Iterable) -> Iterator[tuple]:
+    """Join texts, and cut long ones between lines, to about ``PIECE`` characters; lists by line go along."""
+    held, size = [], 0
+    for text, *rest in zip(texts, *lists):
+        at = line = 0
+        while at <= len(text):
+            end = text.find("\n", at + PIECE)
+            part = text[at : end if end >= 0 else len(text)]
+            n = part.count("\n") + 1
+            held.append((part, *[x[line : line + n] for x in rest]))
+            size, at, line = size + len(part), at + len(part) + 1, line + n
+            if size >= PIECE:
+                yield "\n".join(x[0] for x in held), *map(np.concatenate, list(zip(*held))[1:])
+                held, size = [], 0
+    if held:
+        yield "\n".join(x[0] for x in held), *map(np.concatenate, list(zip(*held))[1:])
+
+
+def may_repeat(batches: Iterable[pd.DataFrame], edits: int) -> Iterator[pd.DataFrame]:
+    """Rows of lines that may be ``edits`` apart from another line with the same key, from rows sorted by key.
+
+    Lines of a crowd are passed on without a test, as soon as they are seen to be one.
+    """
+    held, crowd = None, None
+
+    def tested(rows: pd.DataFrame) -> pd.DataFrame:
+        key, line, parity = (rows[c].to_numpy() for c in ("key", "id", "parity"))
+        parity = parity.view(np.uint64)  # bits of negative numbers are counted otherwise
+        begin = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+        size = np.diff(np.append(begin, len(key)))
+        group = np.repeat(np.arange(len(begin)), size)
+        own = np.flatnonzero(rows["own"].to_numpy() & (size[group] > 1))
+        hit = np.zeros(len(key), bool)
+        ends = np.cumsum(size[group[own]])
+        at = 0
+        while at < len(own):  # a bounded number of pairs at a time
+            to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + 4_000_000, "right")))
+            some = own[at:to]
+            n = size[group[some]]
+            a = np.repeat(some, n)
+            b = np.arange(len(a)) - np.repeat(np.cumsum(n) - n, n) + np.repeat(begin[group[some]], n)
+            near = (line[a] != line[b]) & (np.bitwise_count(parity[a] ^ parity[b]) <= 4 * edits)
+            hit[a[near]] = hit[b[near]] = True
+            at = to
+        return rows[hit]
+
+    for rows in batches:
+        if held is not None:
+            rows = pd.concat((held, rows), ignore_index=True)
+        last = int(np.searchsorted(rows["key"].to_numpy(), rows["key"].iloc[-1])) if len(rows) else 0
+        done, held = rows.iloc[:last], rows.iloc[last:]
+        if crowd is not None:
+            yield done[done["key"] == crowd]
+            done = done[done["key"] != crowd]
+        if len(done):
+            yield tested(done)
+        if len(held) and (len(held) > CROWD or held["key"].iloc[0] == crowd):
+            crowd = held["key"].iloc[0]
+            yield held
+            held = held.iloc[:0]
+    if held is not None and len(held):
+        yield held if held["key"].iloc[0] == crowd else tested(held)
+
+
+def repeats_in(group: dict[str, np.ndarray], edits: int) -> np.ndarray:
+    """Whether each line of a group is near an earlier one. Each is compared until one is found."""
+    order = np.lexsort((group["line_no"], group["version"], group["doc"]))
+    lines, block = group["line"][order], group["block"][order]
+    parity = parities("\n".join(lines))
+    cross = group["block_a"][0] != group["block_b"][0]
+    length = np.array([len(x) for x in lines])
+    found = np.zeros(len(lines), bool)
+    for i in range(1, len(lines)):
+        near = (np.bitwise_count(parity[:i] ^ parity[i]) <= 4 * edits) & (np.abs(length[:i] - length[i]) <= edits)
+        if cross:
+            near &= block[:i] != block[i]
+        found[i] = any(lines[k] != lines[i] and within(lines[k], lines[i], edits) for k in np.flatnonzero(near))
+    return found[np.argsort(order)]
+
+
+def shared_keys(lines: list[str], keys: np.ndarray, crowd: np.ndarray, edits: int, near_chars: int) -> pd.DataFrame:
+    """Keys under which lines are compared: ``row`` (place in ``lines``) and ``key``.
+
+    The key of a crowd is replaced by keys that also hold a segment of what is left of the line without the
+    substring the crowd shares. Edits outside that substring are all in the rest, so no pair is lost.
+    """
+    few = np.flatnonzero(~crowd)
+    out = [pd.DataFrame({"row": few, "key": keys[few]})]
+    many = np.flatnonzero(crowd)
+    if len(many):
+        found = probes("\n".join(lines[i] for i in many), edits, near_chars)
+        same = np.flatnonzero(found["key"] == keys[many][found["line"]])
+        row, start, size, less = many[found["line"][same]], found["start"][same], found["size"][same], found["less"][same]
+        rest = probes("\n".join(lines[r][:a] + lines[r][a + n :] for r, a, n in zip(row, start, size)), edits, edits + 1)
+        fits = rest["less"] == less[rest["line"]]
+        row, second = row[rest["line"][fits]], rest["key"][fits].view(np.uint64)
+        out.append(pd.DataFrame({"row": row, "key": mix(keys[row].view(np.uint64) + mix(second)).view(np.int64)}).drop_duplicates())
+    return pd.concat(out, ignore_index=True)
+
+
+def document_version(docs: DataFrame) -> DataFrame:
+    """Add ``doc`` and ``version``: the id, and a hash that tells texts with the same id, or none, apart."""
+    return docs.withColumns({"doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), "version": F.xxhash64("text")})
 
 
 def kept_lines(docs: DataFrame, edits: int = EDITS, near_chars: int = NEAR_CHARS) -> DataFrame:
-    """Lines of every document that no earlier line repeats: ``doc_id`` and ``kept``, line numbers from 0.
+    """Lines of every document that no earlier line repeats: ``doc``, ``version`` and ``kept``, line numbers from 0.
 
     A line repeats an earlier one (by document id, then line number) if both are equal, or if both have
     ``near_chars`` characters or more and ``edits`` edits or fewer between them. Empty lines are not listed.
-    Documents with no line to keep have no row. Rows that share an id, or have none, share a row.
+    Documents with no line to keep have no row. ``version`` is a hash of the text: rows that share an id, or have
+    none, are told apart by it and come in its order; rows that share both are one document.
     """
-    lines = stored(distinct_lines(docs, edits, near_chars))
-    place = F.struct("doc_id", "line_no", "hash")
-    own = lines.select(F.explode("own").alias("key"), place.alias("a"), F.col("parity").alias("pa"), F.col("chars").alias("ca"))
-    asked = lines.select(F.explode("asked").alias("key"), place.alias("b"), F.col("parity").alias("pb"), F.col("chars").alias("cb"))
-    alike = (F.bit_count(F.col("pa").bitwiseXOR(F.col("pb"))) <= 4 * edits) & (
-        (F.col("ca") < F.col("cb")) | (F.col("ca") == F.col("cb")) & (F.col("a") < F.col("b"))
+    texts = document_version(docs.select("doc_id", "text").where("text is not null"))
+    hashes = F.transform(F.split("text", "\n"), lambda line: F.when(line != "", F.struct(F.xxhash64(line).alias("id"), F.xxhash64(F.lit(1), line).alias("check"))))
+    first = stored(
+        texts.select("doc", "version", F.posexplode(hashes).alias("line_no", "line")).where("line is not null")
+        .groupBy("line").agg(F.min(F.struct("doc", "version", "line_no")).alias("at")).select("line.id", "at.*")
+    )
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for text, ids in pieces(batch["text"], batch["ids"]):
+                found, parity = probes(text, edits, near_chars), parities(text)
+                line = found["line"]
+                once = np.zeros(len(ids), bool)
+                once[np.unique(ids, return_index=True)[1]] = True
+                yield pd.DataFrame({"key": found["key"], "id": ids[line], "parity": parity[line].view(np.int64), "own": found["own"]})[once[line]]
+
+    ids = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    asked = texts.select("text", ids.alias("ids")).mapInPandas(ask, "key long, id long, parity long, own boolean")
+    some = asked.repartition("key").sortWithinPartitions("key").mapInPandas(
+        lambda batches: (rows[["key", "id"]] for rows in may_repeat(batches, edits)), "key long, id long"
     )
-    pairs = stored(own.join(asked, (own["key"] == asked["key"]) & alike).select("a", "b").distinct())
-    needed = stored(pairs.select("a.*").union(pairs.select("b.*")).distinct())
-    texts = (
-        docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
-        .join(broadcast_if_small(needed, 40), "doc_id")
-        .select(place.alias("at"), F.get(F.split("text", "\n"), F.col("line_no")).alias("line"))
-        .where(F.xxhash64("line") == F.col("at.hash")).distinct()
+    some = stored(some.distinct())
+    crowds = stored(some.groupBy("key").count().where(F.col("count") > CROWD).select("key", F.lit(True).alias("crowd")))
+    some = some.join(broadcast_if_small(crowds, 16), "key", "left")
+
+    # The lines' texts, from the first place each has.
+    wanted = stored(
+        first.join(broadcast_if_small(some, 32), "id").groupBy("doc", "version")
+        .agg(F.collect_list(F.struct("line_no", "key", F.coalesce("crowd", F.lit(False)).alias("crowd"))).alias("wanted"))
+        .select("doc", "version", "wanted.line_no", "wanted.key", "wanted.crowd")
     )
-    texts = stored(texts)
-    a, b = texts.toDF("a", "line_a"), texts.toDF("b", "line_b")
-    near = pairs.join(a, "a").join(b, "b").where(near_lines("line_a", "line_b", F.lit(edits)))
-    later = near.select(F.greatest("a", "b").alias("at")).distinct().select("at.*")
-    left = lines.join(later, ["doc_id", "line_no", "hash"], "left_anti")
-    return left.groupBy("doc_id").agg(F.array_sort(F.collect_set("line_no")).alias("kept"))
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for doc, version, text, numbers, keys, crowd in (row for batch in batches for row in batch.itertuples(index=False)):
+            all_lines = text.split("\n")
+            lines = [all_lines[i] for i in numbers]
+            found = shared_keys(lines, keys, crowd, edits, near_chars)
+            row = found["row"].to_numpy()
+            yield pd.DataFrame({"key": found["key"], "doc": doc, "version": version, "line_no": numbers[row], "line": [lines[i] for i in row]})
+
+    texts = texts.join(broadcast_if_small(wanted, 400), ["doc", "version"]).select("doc", "version", "text", "line_no", "key", "crowd")
+    lines = stored(texts.mapInPandas(lambda b: gathered(read(b)), "key long, doc long, version long, line_no int, line string"))
+    weighed = lines.withColumns({"chars": F.length("line") + 50, "place": F.xxhash64("doc", "version", "line_no")})
+    blocks = meet_in_blocks(weighed, "key", "place", "chars", BLOCK_CHARS).drop("chars", "place")
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for group in whole_groups(batches, ["key", "block_a", "block_b"]):
+            found = repeats_in(group, edits)
+            if found.any():
+                yield pd.DataFrame({c: group[c][found] for c in ("doc", "version", "line_no")})
+
+    place = ["doc", "version", "line_no"]
+    later = by_group(blocks, "key", "block_a", "block_b").mapInPandas(lambda b: gathered(compare(b)), "doc long, version long, line_no int")
+    left = first.join(stored(later.distinct()), place, "left_anti")
+    return left.groupBy("doc", "version").agg(F.array_sort(F.collect_list("line_no")).alias("kept"))
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, near_chars: int = NEAR_CHARS) -> DataFrame:
@@ -142,14 +300,19 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, near_chars: int = N
     Empty lines stay where they are. A document goes if it had lines and none of them is left. One whose text
     is null or has only empty lines stays as it is.
     """
-    kept = stored(kept_lines(docs, edits, near_chars)).withColumnRenamed("doc_id", "_id")
-    row = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("_id"))
-    lines = F.split("row.text", "\n")
-    left = F.filter(lines, lambda line, i: (line == "") | F.array_contains("kept", i))
-    text = F.array_join(left, "\n")
-    out = row.join(kept, "_id", "left").withColumn("_text", F.when(F.col("kept").isNotNull(), text))
-    blank = F.coalesce(F.regexp_replace("row.text", "\n", ""), F.lit("")) == ""
-    out = out.where(blank | (F.regexp_replace("_text", "\n", "") != ""))
-    return out.select(*[
-        (F.when(blank, F.col("row.text")).otherwise(F.col("_text")) if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns
-    ])
+
+    @F.pandas_udf(T.StringType())
+    def without_repeats(texts: pd.Series, kept: pd.Series) -> pd.Series:
+        def left(text: str | None, numbers: np.ndarray | None) -> str | None:
+            if not text or not text.strip("\n"):
+                return text
+            lines, numbers = text.split("\n"), set(() if numbers is None else numbers.tolist())
+            return "\n".join(line for i, line in enumerate(lines) if not line or i in numbers) if numbers else None
+
+        return pd.Series([left(*x) for x in zip(texts, kept)], dtype=object)
+
+    kept = kept_lines(docs, edits, near_chars)
+    row = document_version(docs.select(F.struct("*").alias("row"), "doc_id", "text")).select("row", "doc", "version")
+    joined = row.join(kept, ["doc", "version"], "left").withColumn("left", without_repeats("row.text", "kept"))
+    left = joined.where("row.text is null or left is not null")
+    return left.select(*[F.col("left" if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns])

@@ -70,11 +70,10 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of every document that no earlier line of any document repeats, up to two edits."""
     docs = _table(spark, data_dir, "documents")
-    kept = line_dedup.kept_lines(docs)
     lines = F.size(F.filter(F.split("text", "\n"), lambda line: line != ""))
-    counted = docs.select("doc_id", F.greatest(F.coalesce(lines, F.lit(0)), F.lit(0)).cast("long").alias("n_lines"))
+    counted = line_dedup.document_version(docs.select("doc_id", "text", F.coalesce(lines, F.lit(0)).cast("long").alias("n_lines"))).drop("text")
     numbers = F.coalesce("kept", F.array().cast("array<int>"))
-    return counted.join(kept, "doc_id", "left").select(
+    return counted.join(line_dedup.kept_lines(docs), ["doc", "version"], "left").select(
         "doc_id", "n_lines", F.size(numbers).cast("long").alias("n_kept"), numbers.alias("kept_lines")
     )
 

@@ -139,7 +139,7 @@ def test_repeated_lines_match_brute_force(spark, edits):
                 want.setdefault(i, []).append(n)
             if line:
                 seen.append(line)
-    assert {r["doc_id"]: r["kept"] for r in kept_lines(docs, edits).collect()} == want
+    assert {r["doc"]: r["kept"] for r in kept_lines(docs, edits).collect()} == want
     left = {r["doc_id"]: r["text"] for r in drop_repeated_lines(docs, edits).collect()}
     assert set(left) == {0, 1, 2, *want} and left[2] == "\n\n" and left[0] is None
     assert all(left[i].split("\n") == [texts[i].split("\n")[n] for n in kept] for i, kept in want.items())
