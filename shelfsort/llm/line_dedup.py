@@ -10,6 +10,7 @@ segment, such as a template's beginning, what is left of them is cut in segments
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -26,8 +27,9 @@ EDITS, NEAR_CHARS = 2, 20
 NO_ID = 2**63 - 1
 #: Characters of text that are hashed at once.
 PIECE = 1_000_000
-#: Lines with one segment in common from which the segment alone says too little.
-CROWD = 2_000
+#: Lines with one segment in common from which the segment alone says too little, and how often what is left of
+#: them is cut in segments again.
+CROWD, ROUNDS = 2_000, 3
 #: Characters that one comparing task holds from each side.
 BLOCK_CHARS = 2_000_000
 _BASE = 0x9E3779B97F4A7C15
@@ -77,7 +79,7 @@ def _power_tables(n: int) -> list[np.ndarray]:
     """Powers of an odd number and of its inverse, modulo 2**64, ``n`` of each at least."""
     if len(_powers[0]) < n:
         for i, base in enumerate((_BASE, pow(_BASE, -1, 2**64))):
-            _powers[i] = np.cumprod(np.concatenate(([1], np.full(n * 2, base, np.uint64))), dtype=np.uint64)
+            _powers[i] = np.cumprod(np.append(np.uint64(1), np.full(2 * n, base, np.uint64)), dtype=np.uint64)
     return _powers
 
 
@@ -98,12 +100,11 @@ def parities(text: str) -> np.ndarray:
     return np.bitwise_xor.reduceat(bits, starts)
 
 
-def probes(text: str, edits: int, near_chars: int) -> dict[str, np.ndarray]:
-    """Segment keys of all lines of ``text``, for lines of ``near_chars`` characters or more.
+def probes(text: str, edits: int, near_chars: int) -> list[np.ndarray]:
+    """Segment keys of all lines of ``text``, for lines of ``near_chars`` characters or more: line, key, own.
 
     Two such lines that are ``edits`` apart or less have a key in common that one of them has as its ``own``. A key
-    stands for a substring (``start``, ``size``) of a ``line``, the segment it may match, and the length of the line
-    that has this segment: by ``less`` shorter than this one.
+    stands for a substring, the segment it may match, and the length of the line that has this segment.
     """
     codes, starts, ends = _lines(text)
     power, inverse = _power_tables(len(codes))
@@ -117,11 +118,11 @@ def probes(text: str, edits: int, near_chars: int) -> dict[str, np.ndarray]:
             size = short + (i >= n - extra)
             place = short * i + np.maximum(0, i - (n - extra))
             for shift in range(max(-i, less - (edits - i)), min(i, less + edits - i) + 1):
-                at = starts[line] + place + shift
-                key = (sums[at + size] - sums[at]) * inverse[at] + other.astype(np.uint64) * np.uint64(2 * n) + np.uint64(i)
-                own = np.full(len(line), not less and not shift)
-                found.append((line, mix(key).view(np.int64), np.full(len(line), less), place + shift, size, own))
-    return dict(zip(["line", "key", "less", "start", "size", "own"], map(np.concatenate, zip(*found))))
+                inside = (place + shift >= 0) & (place + shift + size <= length[line])
+                at, to = (starts[line] + place + shift)[inside], size[inside]
+                key = (sums[at + to] - sums[at]) * inverse[at] + other[inside].astype(np.uint64) * np.uint64(2 * n) + np.uint64(i)
+                found.append((line[inside], mix(key), np.full(len(at), not less and not shift)))
+    return [np.concatenate(x) for x in zip(*found)]
 
 
 def pieces(texts: Iterable[str], *lists: Iterable) -> Iterator[tuple]:
@@ -143,11 +144,11 @@ def pieces(texts: Iterable[str], *lists: Iterable) -> Iterator[tuple]:
 
 
 def may_repeat(batches: Iterable[pd.DataFrame], edits: int) -> Iterator[pd.DataFrame]:
-    """Rows of lines that may be ``edits`` apart from another line with the same key, from rows sorted by key.
+    """Rows of lines that may be ``edits`` apart from another line with the same key, which one of them owns.
 
-    Lines of a crowd are passed on without a test, as soon as they are seen to be one.
+    The rows are sorted by key, owners first. Lines of a crowd are passed on untested, as soon as it is seen to be one.
     """
-    held, crowd = None, None
+    held, crowd, owned = None, None, False
 
     def tested(rows: pd.DataFrame) -> pd.DataFrame:
         key, line, parity = (rows[c].to_numpy() for c in ("key", "id", "parity"))
@@ -176,52 +177,76 @@ def may_repeat(batches: Iterable[pd.DataFrame], edits: int) -> Iterator[pd.DataF
         last = int(np.searchsorted(rows["key"].to_numpy(), rows["key"].iloc[-1])) if len(rows) else 0
         done, held = rows.iloc[:last], rows.iloc[last:]
         if crowd is not None:
-            yield done[done["key"] == crowd]
+            if owned:
+                yield done[done["key"] == crowd]
             done = done[done["key"] != crowd]
         if len(done):
             yield tested(done)
         if len(held) and (len(held) > CROWD or held["key"].iloc[0] == crowd):
-            crowd = held["key"].iloc[0]
-            yield held
+            if held["key"].iloc[0] != crowd:
+                crowd, owned = held["key"].iloc[0], held["own"].iloc[0]
+            if owned:
+                yield held
             held = held.iloc[:0]
     if held is not None and len(held):
-        yield held if held["key"].iloc[0] == crowd else tested(held)
+        yield tested(held)
 
 
 def repeats_in(group: dict[str, np.ndarray], edits: int) -> np.ndarray:
     """Whether each line of a group is near an earlier one. Each is compared until one is found."""
     order = np.lexsort((group["line_no"], group["version"], group["doc"]))
-    lines, block = group["line"][order], group["block"][order]
+    lines, block, own = group["line"][order], group["block"][order], group["own"][order]
     parity = parities("\n".join(lines))
     cross = group["block_a"][0] != group["block_b"][0]
     length = np.array([len(x) for x in lines])
     found = np.zeros(len(lines), bool)
     for i in range(1, len(lines)):
-        near = (np.bitwise_count(parity[:i] ^ parity[i]) <= 4 * edits) & (np.abs(length[:i] - length[i]) <= edits)
+        apart = np.bitwise_count(parity[:i] ^ parity[i])
+        near = (apart <= 4 * edits) & (np.abs(length[:i] - length[i]) <= edits) & (own[:i] | own[i])
         if cross:
             near &= block[:i] != block[i]
-        found[i] = any(lines[k] != lines[i] and within(lines[k], lines[i], edits) for k in np.flatnonzero(near))
+        likely = np.flatnonzero(near)
+        likely = likely[np.argsort(apart[likely], kind="stable")]
+        found[i] = any(lines[k] != lines[i] and within(lines[k], lines[i], edits) for k in likely)
     return found[np.argsort(order)]
 
 
-def shared_keys(lines: list[str], keys: np.ndarray, crowd: np.ndarray, edits: int, near_chars: int) -> pd.DataFrame:
-    """Keys under which lines are compared: ``row`` (place in ``lines``) and ``key``.
+@F.pandas_udf(T.IntegerType())
+def common_start(a: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series([len(commonprefix(x)) for x in zip(a, b)], dtype="int32")
 
-    The key of a crowd is replaced by keys that also hold a segment of what is left of the line without the
-    substring the crowd shares. Edits outside that substring are all in the rest, so no pair is lost.
+
+def spread_crowds(lines: DataFrame, edits: int) -> DataFrame:
+    """Give the lines of crowds keys that say more: of segments of what is not the same in the whole crowd.
+
+    All lines of a crowd begin as its first and last one by order both do, and end alike in the same way. Leaving
+    that out changes no edit distance, so two near lines still share a key.
     """
-    few = np.flatnonzero(~crowd)
-    out = [pd.DataFrame({"row": few, "key": keys[few]})]
-    many = np.flatnonzero(crowd)
-    if len(many):
-        found = probes("\n".join(lines[i] for i in many), edits, near_chars)
-        same = np.flatnonzero(found["key"] == keys[many][found["line"]])
-        row, start, size, less = many[found["line"][same]], found["start"][same], found["size"][same], found["less"][same]
-        rest = probes("\n".join(lines[r][:a] + lines[r][a + n :] for r, a, n in zip(row, start, size)), edits, edits + 1)
-        fits = rest["less"] == less[rest["line"]]
-        row, second = row[rest["line"][fits]], rest["key"][fits].view(np.uint64)
-        out.append(pd.DataFrame({"row": row, "key": mix(keys[row].view(np.uint64) + mix(second)).view(np.int64)}).drop_duplicates())
-    return pd.concat(out, ignore_index=True)
+    columns = lines.columns
+    for _ in range(ROUNDS):
+        crowds = stored(lines.groupBy("key").count().where(F.col("count") > CROWD).select("key"))
+        if crowds.isEmpty():
+            break
+        crowded = lines.join(broadcast_if_small(crowds, 16), "key")
+        back = F.reverse("line")
+        ends = crowded.groupBy("key").agg(
+            F.min("line").alias("a"), F.max("line").alias("b"), F.min(back).alias("c"), F.max(back).alias("d"), F.min(F.length("line")).alias("least")
+        )
+        same = ends.select("key", common_start("a", "b").alias("ahead"), common_start("c", "d").alias("behind"), "least")
+        same = stored(same).select("key", "ahead", F.least("behind", F.col("least") - F.col("ahead")).alias("behind"))
+
+        def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for _, rows in batch.groupby(batch["line"].str.len().cumsum() // PIECE):
+                    rest = "\n".join(x[a : len(x) - b] for x, a, b in zip(rows["line"], rows["ahead"], rows["behind"]))
+                    line, key, own = probes(rest, edits, 0)
+                    key = mix(rows["key"].to_numpy().view(np.uint64)[line] + key)
+                    out = rows.iloc[line].assign(key=key.view(np.int64), own=own)
+                    yield out[columns]
+
+        others = lines.join(broadcast_if_small(crowds, 16), "key", "left_anti")
+        lines = stored(others.union(crowded.join(broadcast_if_small(same, 24), "key").mapInPandas(spread, lines.schema)))
+    return lines
 
 
 def document_version(docs: DataFrame) -> DataFrame:
@@ -247,44 +272,37 @@ def kept_lines(docs: DataFrame, edits: int = EDITS, near_chars: int = NEAR_CHARS
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for text, ids in pieces(batch["text"], batch["ids"]):
-                found, parity = probes(text, edits, near_chars), parities(text)
-                line = found["line"]
+                (line, key, own), parity = probes(text, edits, near_chars), parities(text)
                 once = np.zeros(len(ids), bool)
                 once[np.unique(ids, return_index=True)[1]] = True
-                yield pd.DataFrame({"key": found["key"], "id": ids[line], "parity": parity[line].view(np.int64), "own": found["own"]})[once[line]]
+                yield pd.DataFrame({"key": key.view(np.int64), "id": ids[line], "parity": parity[line].view(np.int64), "own": own})[once[line]]
 
     ids = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
     asked = texts.select("text", ids.alias("ids")).mapInPandas(ask, "key long, id long, parity long, own boolean")
-    some = asked.repartition("key").sortWithinPartitions("key").mapInPandas(
-        lambda batches: (rows[["key", "id"]] for rows in may_repeat(batches, edits)), "key long, id long"
+    some = asked.repartition("key").sortWithinPartitions("key", F.desc("own")).mapInPandas(
+        lambda batches: (rows[["key", "id", "own"]] for rows in may_repeat(batches, edits)), "key long, id long, own boolean"
     )
     some = stored(some.distinct())
-    crowds = stored(some.groupBy("key").count().where(F.col("count") > CROWD).select("key", F.lit(True).alias("crowd")))
-    some = some.join(broadcast_if_small(crowds, 16), "key", "left")
 
     # The lines' texts, from the first place each has.
     wanted = stored(
-        first.join(broadcast_if_small(some, 32), "id").groupBy("doc", "version")
-        .agg(F.collect_list(F.struct("line_no", "key", F.coalesce("crowd", F.lit(False)).alias("crowd"))).alias("wanted"))
-        .select("doc", "version", "wanted.line_no", "wanted.key", "wanted.crowd")
+        first.join(broadcast_if_small(some, 24), "id").groupBy("doc", "version")
+        .agg(F.collect_list(F.struct("line_no", "key", "own")).alias("wanted")).select("doc", "version", "wanted.line_no", "wanted.key", "wanted.own")
     )
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for doc, version, text, numbers, keys, crowd in (row for batch in batches for row in batch.itertuples(index=False)):
-            all_lines = text.split("\n")
-            lines = [all_lines[i] for i in numbers]
-            found = shared_keys(lines, keys, crowd, edits, near_chars)
-            row = found["row"].to_numpy()
-            yield pd.DataFrame({"key": found["key"], "doc": doc, "version": version, "line_no": numbers[row], "line": [lines[i] for i in row]})
-
-    texts = texts.join(broadcast_if_small(wanted, 400), ["doc", "version"]).select("doc", "version", "text", "line_no", "key", "crowd")
-    lines = stored(texts.mapInPandas(lambda b: gathered(read(b)), "key long, doc long, version long, line_no int, line string"))
-    weighed = lines.withColumns({"chars": F.length("line") + 50, "place": F.xxhash64("doc", "version", "line_no")})
+        for doc, version, text, numbers, keys, own in (row for batch in batches for row in batch.itertuples(index=False)):
+            lines = text.split("\n")
+            yield pd.DataFrame({"key": keys, "doc": doc, "version": version, "line_no": numbers, "own": own, "line": [lines[i] for i in numbers]})
+
+    texts = texts.join(broadcast_if_small(wanted, 400), ["doc", "version"]).select("doc", "version", "text", "line_no", "key", "own")
+    lines = stored(texts.mapInPandas(lambda b: gathered(read(b)), "key long, doc long, version long, line_no int, own boolean, line string"))
+    weighed = spread_crowds(lines, edits).withColumns({"chars": F.length("line") + 50, "place": F.xxhash64("doc", "version", "line_no")})
     blocks = meet_in_blocks(weighed, "key", "place", "chars", BLOCK_CHARS).drop("chars", "place")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in whole_groups(batches, ["key", "block_a", "block_b"]):
-            found = repeats_in(group, edits)
+            found = repeats_in(group, edits) if group["own"].any() else np.zeros(1, bool)
             if found.any():
                 yield pd.DataFrame({c: group[c][found] for c in ("doc", "version", "line_no")})
 
