@@ -9,6 +9,8 @@ contributes zeros, and the title decides.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,10 @@ from shelfsort.models import svm
 from shelfsort.models import text_cnn as C
 from shelfsort.operators.features import title_tokens
 from shelfsort.plans import catalog, image_model, text_cnn, titles
+from shelfsort.plans.downloads import from_answers
 from shelfsort.plans.images import decode_frame, embed_frame
-from shelfsort.session import is_complete
+from shelfsort.session import fitted_path, is_complete
+from shelfsort.sources.batches import BatchStore
 from shelfsort.sources.tables import read_table
 
 TEXT_WEIGHT = 0.25
@@ -82,7 +86,8 @@ def choose(text: DataFrame, images: DataFrame, categories: DataFrame, classes: l
     picked = joined.select(
         key, F.get(H.label_array(classes), best).alias("category_seq"), F.col("image_probs").isNotNull().alias("used_image")
     )
-    return picked.join(categories.select("category_seq", "category_name"), "category_seq", "left").select(
+    names = categories.groupBy("category_seq").agg(F.min("category_name").alias("category_name"))
+    return picked.join(names, "category_seq", "left").select(
         key, "category_seq", "category_name", "used_image"
     )
 
@@ -97,19 +102,47 @@ class TitleImageClassifier:
     def __init__(self, spark: SparkSession, data_dir: str, image_scores=image_probabilities):
         self.spark = spark
         self.data_dir = data_dir
+        self.image_scores = image_scores
         self.model = text_cnn.fit_or_load(spark, data_dir)
-        params, _, self.classes, run = self.model
+        params, _, self.classes, _ = self.model
         self.bc = spark.sparkContext.broadcast(C.to_bytes(params))
-        path = f"{run}/{image_scores.__name__}"
-        if not is_complete(spark, path):
-            image_scores(spark, data_dir, self.classes).write.mode("overwrite").parquet(path)
-        self.images = spark.read.parquet(path)
         self.categories = read_table(spark, data_dir, "categories")
 
+    def images_of(self, rows: DataFrame) -> DataFrame:
+        """(image_key, image_probs) for the images that ``rows`` name, and maybe others."""
+        tables = ("images", "image_vectors", "image_host")
+        path = fitted_path(self.spark, self.image_scores.__name__, self.data_dir, tables, self.classes)
+        if not is_complete(self.spark, path):
+            self.image_scores(self.spark, self.data_dir, self.classes).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def classify(self, rows: DataFrame, key: str) -> DataFrame:
         """(key, category_seq, category_name, used_image) for rows with ``product_name`` and ``image_key``."""
         text = text_cnn.title_probabilities(self.spark, self.data_dir, rows.select(key, "product_name"), key, self.model, self.bc)
-        return choose(text.join(rows.select(key, "image_key"), key), self.images, self.categories, self.classes, key)
+        return choose(text.join(rows.select(key, "image_key"), key), self.images_of(rows), self.categories, self.classes, key)
+
+
+class AddressClassifier(TitleImageClassifier):
+    """Fetches, embeds and scores the image at an address when a row first names it, and keeps the scores.
+
+    ``fetch`` adds ``content`` and ``status`` to rows with a ``url``; by default it takes the answers in ``image_host``
+    as they are at that time. An address without a readable image is asked again when it is named again.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, fetch: Callable[[DataFrame], DataFrame] | None = None, store: str | None = None):
+        super().__init__(spark, data_dir)
+        self.head, self.labels, _ = image_model.encoded_head(spark, data_dir)
+        self.fetch = fetch or (lambda plan: from_answers(plan, read_table(spark, data_dir, "image_host")))
+        root = store or fitted_path(spark, "address_scores", data_dir, ("images", "image_host"), self.classes)
+        self.scores = BatchStore(spark, root, "image_key", "image_key string, image_probs array<double>")
+
+    def images_of(self, rows: DataFrame) -> DataFrame:
+        named = rows.select(F.col("image_key").alias("url")).where("url is not null").distinct()
+        new = named.join(self.scores.keys().withColumnRenamed("image_key", "url"), "url", "left_anti")
+        answers = self.fetch(new).where(F.col("status") == "ok").select(F.col("url").alias("path"), "content")
+        vectors = embed_frame(answers).withColumnRenamed("name", "image_key")
+        self.scores.append(_in_class_order(H.probabilities(self.head, vectors, ["image_key"]), self.labels, self.classes))
+        return self.scores.table()
 
 
 def classify_rows(spark: SparkSession, data_dir: str, rows: DataFrame, key: str) -> DataFrame:

@@ -20,7 +20,8 @@ from shelfsort.functions import pnm
 from shelfsort.functions.text import DEFAULT_IMAGE_BASE, image_url, label_from_folder
 from shelfsort.operators import sampling as S
 from shelfsort.operators.ranking import unit_hash
-from shelfsort.session import path_exists, work_path
+from shelfsort.session import work_path
+from shelfsort.sources.batches import BatchStore
 from shelfsort.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -335,19 +336,24 @@ def embed_frame(images: DataFrame, model: str = "iv4", encoder_factory=colour_en
                     continue
                 names.append(path)
                 vecs.append(np.asarray(vec, dtype=np.float32).tolist())
-            yield pd.DataFrame({"name": names, "vector": vecs})
+            if names:
+                yield pd.DataFrame({"name": names, "vector": vecs})
 
     return images.select("path", "content").mapInPandas(run, "name string, vector array<float>").select(
         "name", F.lit(model).alias("model"), "vector", F.current_timestamp().alias("written_at")
     )
 
 
+def embedding_store(spark: SparkSession, data_dir: str, model: str, root: str | None = None) -> BatchStore:
+    """Vectors of one encoder by image name, a batch for every run that found new images."""
+    root = root or work_path(spark, "embeddings", data_dir, model)
+    return BatchStore(spark, root, "name", "name string, model string, vector array<float>, written_at timestamp")
+
+
 def pending_embeddings(spark: SparkSession, data_dir: str, model: str = "iv4", dim: int = 64, store: str | None = None) -> DataFrame:
     """Readable images with no stored vector of ``model`` and length ``dim`` (in the table or an appended store)."""
     vectors = read_table(spark, data_dir, "image_vectors").select("name", "model", "vector")
-    store = store or work_path(spark, "embeddings", data_dir, model)
-    if path_exists(spark, store):
-        vectors = vectors.unionByName(spark.read.parquet(store).select("name", "model", "vector"))
+    vectors = vectors.unionByName(embedding_store(spark, data_dir, model, store).table().select("name", "model", "vector"))
     done = vectors.where((F.col("model") == F.lit(model)) & (F.size("vector") == F.lit(dim))).select(
         F.col("name").alias("path")
     ).distinct()
@@ -366,12 +372,11 @@ def embed_images(
     The store holds the vectors of one encoder.  Those of the ``image_vectors`` table may come from another network,
     so they are neither returned nor counted as done here.
     """
-    target = store or work_path(spark, "embeddings", data_dir, model)
+    vectors = embedding_store(spark, data_dir, model, store)
     images = read_table(spark, data_dir, "images").select("path", "content")
-    if path_exists(spark, target):
-        images = images.join(spark.read.parquet(target).select(F.col("name").alias("path")), "path", "left_anti")
-    embed_frame(images, model, encoder_factory).write.mode("append").parquet(target)
-    return spark.read.parquet(target)
+    new = images.join(vectors.keys().withColumnRenamed("name", "path"), "path", "left_anti")
+    vectors.append(embed_frame(new, model, encoder_factory))
+    return vectors.table()
 
 
 def embed_copies(copies: DataFrame, encoder_factory=colour_encoder) -> DataFrame:

@@ -30,7 +30,7 @@ from shelfsort.functions.arrays import argmax, softmax
 from shelfsort.models import text_cnn as C
 from shelfsort.operators import features as FE
 from shelfsort.plans import titles
-from shelfsort.session import is_complete, work_path
+from shelfsort.session import fitted_path, is_complete
 from shelfsort.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -102,7 +102,7 @@ def fit_or_load(
     refit: bool = False,
 ):
     """The trained network: (params, config, class list, run folder)."""
-    run = work_path(spark, "text_cnn", data_dir, embed_dim, n_filters, widths, batch_size, max_epochs, lr, patience,
+    run = fitted_path(spark, "text_cnn", data_dir, ("products", "categories"), embed_dim, n_filters, widths, batch_size, max_epochs, lr, patience,
                     min_improvement, n_shards, min_batches, seed)
     n_widths = len(widths)
     if not refit and is_complete(spark, f"{run}/final"):

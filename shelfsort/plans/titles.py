@@ -18,7 +18,7 @@ from shelfsort.functions import text as T
 from shelfsort.models import svm
 from shelfsort.operators import features as FE
 from shelfsort.operators import sampling as S
-from shelfsort.session import is_complete, work_path
+from shelfsort.session import fitted_path, is_complete, work_path
 from shelfsort.sources.tables import read_table
 
 SEED = 42
@@ -98,7 +98,7 @@ def holdout_split(spark: SparkSession, data_dir: str, n: int | None = S.DEFAULT_
 
 
 def training_set_path(spark: SparkSession, data_dir: str, n: int | None, seed: int) -> str:
-    return work_path(spark, "title_set", data_dir, n, seed)
+    return fitted_path(spark, "title_set", data_dir, ("products", "categories"), n, seed)
 
 
 def build_training_set(spark: SparkSession, data_dir: str, n: int | None = S.DEFAULT_SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
@@ -124,7 +124,7 @@ def prepare_title_training_set(
     ``rebuild`` is set.
     """
     path = training_set_path(spark, data_dir, n, seed)
-    if rebuild or not is_complete(spark, f"{path}/rows"):
+    if rebuild or not is_complete(spark, f"{path}/class_list"):  # written last
         rows = build_training_set(spark, data_dir, n, seed)
         rows.write.mode("overwrite").parquet(f"{path}/rows")
         saved = spark.read.parquet(f"{path}/rows")
@@ -222,7 +222,7 @@ def svm_model_path(
     spark: SparkSession, data_dir: str, n: int | None = S.DEFAULT_SAMPLE_SIZE, seed: int = SEED, reg_param: float = 1e-4,
     max_iter: int = 200,
 ) -> str:
-    return work_path(spark, "title_svm", data_dir, n, seed, reg_param, max_iter)
+    return fitted_path(spark, "title_svm", data_dir, ("products", "categories"), n, seed, reg_param, max_iter)
 
 
 def fit_or_load_svm(

@@ -101,6 +101,27 @@ def work_path(spark: SparkSession, kind: str, *key_parts: object) -> str:
     return f"{checkpoint_root(spark)}/shelfsort/{kind}/{digest}"
 
 
+def table_version(spark: SparkSession, data_dir: str, *tables: str) -> str:
+    """A short text that changes when a file of one of the tables is added, removed or written again."""
+    jvm, digest = spark.sparkContext._jvm, hashlib.sha1()
+    for table in tables:
+        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{table}.parquet")
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            continue
+        found, files = [], fs.listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath().toString()} {f.getLen()} {f.getModificationTime()}")
+        digest.update("\n".join([table, *sorted(found)]).encode("utf-8"))
+    return digest.hexdigest()[:16]
+
+
+def fitted_path(spark: SparkSession, kind: str, data_dir: str, tables: tuple[str, ...], *key_parts: object) -> str:
+    """:func:`work_path` of something made from ``tables``: another folder as soon as their files change."""
+    return work_path(spark, kind, data_dir, table_version(spark, data_dir, *tables), *key_parts)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     jvm = spark.sparkContext._jvm

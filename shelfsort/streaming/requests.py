@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsort.plans.classify import TitleImageClassifier, address_probabilities
+from shelfsort.plans.classify import AddressClassifier, TitleImageClassifier
 from shelfsort.session import work_path
 
 REQUEST_SCHEMA = "request_id bigint, received_at timestamp, product_name string, image_url string"
@@ -94,7 +94,7 @@ def classify_requests(
 ) -> DataFrame:
     """Classify every request of the stream under ``source``, one output folder per micro-batch."""
     # Both models are loaded once, before the stream starts; every batch reuses them.
-    classifier = TitleImageClassifier(spark, data_dir, address_probabilities)
+    classifier = AddressClassifier(spark, data_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         classify_batch(classifier, batch).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
