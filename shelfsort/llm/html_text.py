@@ -4,7 +4,8 @@ The standard library's parser gives a stream of tags and text. Text is gathered
 show them on lines of their own. Parts that are marked as something else than content (menus, adverts, forms,
 comments and so on) are left out. Every other block's ratio of text to tags is smoothed over its neighbours, the
 ratios are split in a low and a high cluster, and each part of the page that has a block in the high cluster is
-taken whole. What is marked as article or main is one part, which weighs more the more of the text it holds.
+taken whole. What is marked as article or main is one part, which weighs more the more of the text it holds. On
+pages without it, short parts next to or between the chosen ones, such as headings, belong to the text too.
 """
 
 from __future__ import annotations
@@ -29,8 +30,10 @@ LEFT_OUT = frozenset(
 LEFT_OUT_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsored sponsor promo banner cookie cookies consent notice notices popup "
     "modal newsletter subscribe menu nav navbar navigation breadcrumb breadcrumbs sidebar footer masthead comment "
-    "comments disqus replies share sharing social related recommended search complementary contentinfo".split()
+    "comments disqus replies respond share sharing social related recommended search complementary contentinfo".split()
 )
+#: Those of them that name what readers write, which is never the article, however long.
+READER_NAMES = frozenset("comment comments disqus replies respond".split())
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer "
@@ -52,6 +55,7 @@ class Block(NamedTuple):
     part: int
     marked: int  # innermost article or main around it, 0 for none
     named: int  # innermost element around it with a name of LEFT_OUT_NAMES, 0 for none
+    linked: bool  # all of the text is in links
 
 
 class _Blocks(HTMLParser):
@@ -60,21 +64,23 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, int, int, int]] = []  # tag, left out, part, marked, named
+        self.open: list[tuple[str, bool, int, int, int, bool]] = []  # tag, and the five states below before it
         self.marks = [("", 0)]  # tag of every article and main, and the named element it is or is in
         self.around = [0]  # for every named element, the next one around it
+        self.readers = [False]  # and whether readers wrote what is in it
+        self.plain = False  # whether the block has text outside links
         self.text: list[str] = []
         self.tags = 0
         self.parts = 0
-        self.left_out, self.part, self.marked, self.named = False, 0, 0, 0
+        self.left_out, self.part, self.marked, self.named, self.link = False, 0, 0, 0, False
 
     def end_block(self) -> None:
         if self.text:
             text = " ".join("".join(self.text).split())
             if text:
-                self.blocks.append(Block(text, self.tags, self.part, self.marked, self.named))
+                self.blocks.append(Block(text, self.tags, self.part, self.marked, self.named, not self.plain))
                 self.tags = 0
-            self.text = []
+            self.text, self.plain = [], False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -84,16 +90,19 @@ class _Blocks(HTMLParser):
             self.text.append(" ")
         if tag in EMPTY:
             return
-        self.open.append((tag, self.left_out, self.part, self.marked, self.named))
+        self.open.append((tag, self.left_out, self.part, self.marked, self.named, self.link))
+        self.link = self.link or tag == "a"
         if self.left_out:
             return
         if tag in LEFT_OUT or (tag == "header" and not self.marked):
             self.end_block()
             self.left_out = True
             return
-        if attrs and tag not in ("html", "body") and self.has_name(attrs):
+        names = self.names(attrs) & LEFT_OUT_NAMES if attrs and tag not in ("html", "body") else ()
+        if names:
             self.end_block()
             self.around.append(self.named)
+            self.readers.append(not READER_NAMES.isdisjoint(names))
             self.named = len(self.around) - 1
         if tag in ARTICLES:
             self.marks.append((tag, self.named))
@@ -103,11 +112,9 @@ class _Blocks(HTMLParser):
             self.part = self.parts
 
     @staticmethod
-    def has_name(attrs: list[tuple[str, str | None]]) -> bool:
-        return any(
-            name in ("class", "id", "role") and value and not LEFT_OUT_NAMES.isdisjoint(_NAMES.findall(value.lower()))
-            for name, value in attrs
-        )
+    def names(attrs: list[tuple[str, str | None]]) -> set[str]:
+        values = [value.lower() for name, value in attrs if name in ("class", "id", "role") and value]
+        return {word for value in values for word in _NAMES.findall(value)}
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # as in browsers, a slash closes nothing
@@ -122,20 +129,20 @@ class _Blocks(HTMLParser):
                     self.text = []
                 if self.named != self.open[i][4]:
                     self.end_block()
-                _, self.left_out, self.part, self.marked, self.named = self.open[i]
+                _, self.left_out, self.part, self.marked, self.named, self.link = self.open[i]
                 del self.open[i:]
                 break
 
     def handle_data(self, data: str) -> None:
         if not self.left_out:
             self.text.append(data)
-
+            self.plain = self.plain or not (self.link or data.isspace())
 
     def content(self) -> tuple[list[Block], bool]:
         """Blocks outside the elements left out by name, and whether one of those stays only for its size.
 
         The largest article and the main element stay, with all that is around them, and so does an element
-        with over twice the text of the rest of the page.
+        with over twice the text of the rest of the page; but readers' comments only if there is no article.
         """
         sizes, held = [0] * len(self.marks), [0] * len(self.around)
         for block in self.blocks:
@@ -146,6 +153,8 @@ class _Blocks(HTMLParser):
         kept = [i for i, (tag, _) in enumerate(self.marks) if tag == "main"] + sorted(articles, key=sizes.__getitem__)[-1:]
         stay = {name for i in kept for name in self.names_around(self.marks[i][1])}
         large = {name for name, size in enumerate(held) if 3 * size > 2 * sum(sizes)} - stay
+        if any(sizes[i] and not any(self.readers[name] for name in self.names_around(self.marks[i][1])) for i in kept):
+            large = {name for name in large if not self.readers[name]}
         out, tags = [], 0
         for block in self.blocks:
             tags += block.tags
@@ -175,6 +184,14 @@ def dense(lengths: np.ndarray, tags: np.ndarray, weights: np.ndarray) -> np.ndar
         bound = moved
 
 
+def neighbours(blocks: list[Block], parts: set[int]) -> set[int]:
+    """Parts that lie between the chosen ones, and the next one on either side; no articles, no parts with links alone."""
+    order = list(dict.fromkeys(block.part for block in blocks))
+    chosen = [i for i, part in enumerate(order) if part in parts]
+    near = set(order[max(chosen[0] - 1, 0) : chosen[-1] + 2])
+    return near & {block.part for block in blocks if not block.linked} - {MARKED}
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, one a line; empty if the page has none."""
     parser = _Blocks()
@@ -191,7 +208,8 @@ def main_text(html: str | None) -> str:
     parts = {block.part for block, chosen in zip(blocks, high) if chosen}
     if doubtful:  # long comments must not push out a short article
         parts.add(MARKED)
-    return "\n".join(block.text for block in blocks if block.part in parts)
+    near = set() if MARKED in parts else neighbours(blocks, parts)
+    return "\n".join(block.text for block in blocks if block.part in parts or block.part in near and not block.linked)
 
 
 def extract_text(html: Column) -> Column:

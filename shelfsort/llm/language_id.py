@@ -80,7 +80,10 @@ def _pieces(texts: pd.Series, most: int = 400_000) -> Iterator[list[str | None]]
 
 
 def fit_languages(docs: DataFrame, folds: int = 5, fold: int = 0) -> tuple[list[str], np.ndarray]:
-    """Names and prototypes of the languages of all labelled documents outside the fold held out."""
+    """Names and prototypes of the languages of all labelled documents outside the fold held out.
+
+    Both are empty if there is no such document with a text.
+    """
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
@@ -88,7 +91,8 @@ def fit_languages(docs: DataFrame, folds: int = 5, fold: int = 0) -> tuple[list[
             for lang, part in batch.groupby("lang"):
                 for piece in _pieces(part["text"]):
                     sums[lang] = sums.get(lang, 0) + text_vectors(piece).sum(axis=0, dtype=np.float64)
-        yield pd.DataFrame({"lang": list(sums), "total": [v.tolist() for v in sums.values()]})
+        if sums:
+            yield pd.DataFrame({"lang": list(sums), "total": [v.tolist() for v in sums.values()]})
 
     known = docs.where(~held_out(F.col("doc_id"), folds, fold)).where("lang is not null and text is not null")
     part = known.select("lang", "text").mapInPandas(add_up, "lang string, total array<double>").select("lang", F.posexplode("total"))

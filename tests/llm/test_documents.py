@@ -105,7 +105,14 @@ def test_pages_survive_archives(spark):
     ("<article class='post category-social comments-open'><p>a b c</p><p>d</p></article><div id='comments'><article>x</article></div>", "a b c\nd"),
     ("<div class='content has-sidebar'><p>" + "long text " * 30 + "</p></div><div class='ad'>x</div>", ("long text " * 30).strip()),
     # Short article, long comments.
-    ("<article><p>a b c</p></article><div class='comments'><p>" + "long text " * 30 + "</p></div>", "a b c\n" + ("long text " * 30).strip()),
+    ("<article><p>a b c</p></article><div class='comments'><p>" + "long text " * 30 + "</p></div>", "a b c"),
+    # Comments that hold articles of their own, and no other article on the page.
+    ("<div class='comments'><article><p>a b c</p></article></div>", "a b c"),
+    # A headline and a short part beside the long one; links go.
+    ("<ul><li><a>menu</a></ul><h1>Head</h1><div><p>" + "long text " * 30 + "</p></div><div><p>Short end.</p></div><div><a>x</a> <a>y</a></div>",
+     "Head\n" + ("long text " * 30).strip() + "\nShort end."),
+    ("<div><p>" + "long text " * 30 + "</p></div><div>between</div><div><p>" + "more text " * 30 + "</p></div>",
+     ("long text " * 30).strip() + "\nbetween\n" + ("more text " * 30).strip()),
 ])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
@@ -124,6 +131,15 @@ def test_languages_on_documents_held_out(spark, sf01):
     assert sum(r["lang_pred"] == r["lang"] for r in known) / len(known) >= 0.95
 
 
+def test_texts_without_known_languages(spark):
+    docs = spark.createDataFrame([(i, None, t) for i, t in enumerate(["a text", None, ""])], "doc_id long, lang string, text string")
+    for some in (docs, docs.limit(0)):
+        model = language_id.fit_languages(some)
+        assert model[0] == []
+        found = some.select(language_id.language(F.col("text"), *model).alias("x")).select("x.*").collect()
+        assert [tuple(r) for r in found] == [("und", 0.0)] * some.count()
+
+
 def test_rare_languages_are_learned(spark):
     docs = spark.range(100_000).select(
         F.col("id").alias("doc_id"), F.when(F.col("id") == 7, "rare").otherwise("common").alias("lang"), F.lit("the cat").alias("text")
