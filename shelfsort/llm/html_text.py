@@ -208,8 +208,11 @@ def main_text(html: str | None) -> str:
     parts = {block.part for block, chosen in zip(blocks, high) if chosen}
     if doubtful:  # long comments must not push out a short article
         parts.add(MARKED)
-    near = set() if MARKED in parts else neighbours(blocks, parts)
-    return "\n".join(block.text for block in blocks if block.part in parts or block.part in near and not block.linked)
+    if MARKED in parts:
+        return "\n".join(block.text for block in blocks if block.part in parts)
+    parts |= neighbours(blocks, parts)
+    first, last = np.flatnonzero(high)[[0, -1]]  # lists of links before and after the text are no part of it
+    return "\n".join(block.text for i, block in enumerate(blocks) if block.part in parts and (not block.linked or first <= i <= last))
 
 
 def extract_text(html: Column) -> Column:
