@@ -8,6 +8,7 @@ lists of inner products instead of one product per filter. Several rotations mak
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,32 +20,50 @@ from pyspark.sql import functions as F
 from shelfsort.llm.components import connected_components
 from shelfsort.llm.tables import by_group, gathered, meet_in_blocks, stored, whole_groups
 
-ROTATIONS = 16
-WORDS = 64
-#: Filters of each rotation that a random vector passes on average. Pairs at a cosine of 0.9 then share
-#: no filter in 2 of 1000 cases, closer pairs more rarely.
+#: Filters of each rotation that a random vector passes on average.
 PASSED = 2
+#: A pair at the least cosine may share no filter with about this probability; closer pairs share one more often.
+MISSED = 0.001
+#: Vectors that a filter takes on average. Larger tables get more filters, so that work grows with their rows.
+TAKEN = 400
 #: Vectors that one comparing task holds from each side.
 BLOCK = 1024
+#: Filter numbers lie below this.
+FILTERS = 2**32
+
+
+def _unit(x: np.ndarray) -> np.ndarray:
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
 class ProductCode:
-    """The filters for vectors of one length."""
+    """The filters for vectors of one length: ``words`` code words for each half of every rotated space.
 
-    def __init__(self, length: int):
-        draw = np.random.default_rng([41, length])
-        self.turns = [np.linalg.qr(draw.normal(size=(length, length)))[0] for _ in range(ROTATIONS)]
-        self.half = length // 2
-        parts = [self.half, length - self.half] if self.half else [length]
-        self.words = [[self._unit(draw.normal(size=(WORDS, n))) for n in parts] for _ in range(ROTATIONS)]
-        trial = self._unit(draw.normal(size=(500, length)))
-        self.bounds = [
-            np.quantile(self._sums(trial, r), 1 - PASSED / WORDS ** len(parts)) for r in range(ROTATIONS)
-        ]
+    There are as many rotations as pairs at ``cosine`` need to share a filter nearly always, as tried on random pairs.
+    """
 
-    @staticmethod
-    def _unit(x: np.ndarray) -> np.ndarray:
-        return x / np.linalg.norm(x, axis=1, keepdims=True)
+    def __init__(self, length: int, words: int, cosine: float):
+        self.n_words, self.half = words, length // 2 if length >= 8 else 0  # halves of short vectors say too little
+        draw = np.random.default_rng([41, length, words])
+        parts = [self.half, length - self.half] if self.half else [length]
+        self.turns, self.words = [], []
+
+        def add_rotation() -> None:
+            self.turns.append(np.linalg.qr(draw.normal(size=(length, length)))[0])
+            self.words.append([_unit(draw.normal(size=(words, n))) for n in parts])
+
+        for _ in range(4):
+            add_rotation()
+        trial = _unit(draw.normal(size=(max(4, 2_000_000 // words ** len(parts)), length)))[:2000]
+        self.bound = np.mean([np.quantile(self._sums(trial, r), 1 - PASSED / words ** len(parts)) for r in range(4)]) - 1e-9
+        a = _unit(draw.normal(size=(500, length)))
+        away = draw.normal(size=a.shape)
+        away -= (away * a).sum(axis=1, keepdims=True) * a
+        b = _unit(cosine * a + (1 - cosine**2) ** 0.5 * away / np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-9))
+        pairs = [set(zip(*(x.tolist() for x in self.passed(side)))) for side in (a, b)]
+        met = len({(row, number // words**2) for row, number in pairs[0] & pairs[1]}) / (4 * len(a))
+        for _ in range(4, math.ceil(math.log(MISSED) / math.log(1 - min(max(met, 0.001), 0.999)))):
+            add_rotation()
 
     def _lists(self, vectors: np.ndarray, r: int) -> list[np.ndarray]:
         turned = vectors @ self.turns[r]
@@ -57,25 +76,25 @@ class ProductCode:
 
     def passed(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row numbers and filter numbers of all filters that the unit vectors pass."""
-        rows, filters = [], []
-        for r in range(ROTATIONS):
+        rows, filters, n = [], [], self.n_words
+        for r in range(len(self.turns)):
             lists = self._lists(vectors, r)
             # A code word of the first half is open only if the best one of the second half lifts it over the bound.
             best = lists[1].max(axis=1, keepdims=True) if len(lists) == 2 else 0
-            row, first = np.nonzero(lists[0] + best >= self.bounds[r])
-            number = r * WORDS * WORDS + first
+            row, first = np.nonzero(lists[0] + best >= self.bound)
+            number = r * n * n + first
             if len(lists) == 2:
-                pick, second = np.nonzero(lists[0][row, first][:, None] + lists[1][row] >= self.bounds[r])
-                row, number = row[pick], r * WORDS * WORDS + first[pick] * WORDS + second
+                pick, second = np.nonzero(lists[0][row, first][:, None] + lists[1][row] >= self.bound)
+                row, number = row[pick], r * n * n + first[pick] * n + second
             rows.append(row)
             filters.append(number)
         return np.concatenate(rows), np.concatenate(filters)
 
 
 @lru_cache(maxsize=8)
-def product_code(length: int) -> ProductCode:
+def product_code(length: int, words: int, cosine: float) -> ProductCode:
     """The filters for one vector length, made once in each worker process."""
-    return ProductCode(length)
+    return ProductCode(length, words, cosine)
 
 
 def least_reached(close: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -108,7 +127,7 @@ def compare_group(group: dict[str, np.ndarray], cosine: float) -> pd.DataFrame |
     if not len(some):
         return None
     close = close[np.ix_(some, some)]
-    here = group["place"][0] % (ROTATIONS * WORDS * WORDS)
+    here = group["place"][0] % FILTERS
     lists = [np.frombuffer(x, np.int32) for x in group["filters"][some]]
     earlier = [x[x < here] for x in lists]
     if sum(map(len, earlier)):
@@ -144,11 +163,13 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     )
     nodes = keyed.join(classes, "same").where("vec_id = node").dropDuplicates(["same"]).select("node", "copies", "embedding")
 
+    words = max(16, math.ceil((PASSED * classes.count() / TAKEN) ** 0.5))
+
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             lengths = batch["embedding"].map(len)
             for length, part in batch.groupby(lengths):
-                code = product_code(length)
+                code = product_code(length, words, cosine)
                 for i in range(0, len(part), 2000):
                     piece = part.iloc[i : i + 2000]
                     unit = np.stack(piece["embedding"].to_numpy()).astype(np.float64)
@@ -161,7 +182,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
                     lists = [passed[a:b].tobytes() for a, b in zip(ends, ends[1:])]
                     packed = [u.tobytes() for u in unit]
                     yield pd.DataFrame({
-                        "place": passed + np.int64(length) * (ROTATIONS * WORDS * WORDS),
+                        "place": passed + np.int64(length) * FILTERS,
                         "node": piece["node"].to_numpy()[row],
                         "copies": piece["copies"].to_numpy()[row],
                         "unit": [packed[j] for j in row],
