@@ -11,8 +11,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -122,6 +123,13 @@ def fitted_path(spark: SparkSession, kind: str, data_dir: str, tables: tuple[str
     return work_path(spark, kind, data_dir, table_version(spark, data_dir, *tables), *key_parts)
 
 
+def saved_table(df: DataFrame, kind: str) -> DataFrame:
+    """Write ``df`` to a new folder and read it back, so that later steps neither repeat its work nor lose it."""
+    path = f"{work_path(df.sparkSession, kind)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     jvm = spark.sparkContext._jvm

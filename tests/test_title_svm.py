@@ -3,8 +3,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfsort.models import svm
+from shelfsort.operators.features import class_index_of
 from shelfsort.plans import titles
 
 
@@ -46,3 +48,22 @@ def test_solver_separates_rows_by_their_term():
     scores = weights[labels] + weights[-1]
     assert (scores.argmax(axis=1) == labels).all()
     assert (scores[np.arange(4), labels] > 0.9).all()
+
+
+def test_shards_agree_with_one_fit_of_all_titles(spark, sf01):
+    prepared = titles.prepare_title_training_set(spark, sf01).where("split = 'train'")
+    classes = sorted(r[0] for r in prepared.select("category_seq").distinct().collect())
+    rows = prepared.select(F.lit(0).alias("part"), "product_seq", "tokens", class_index_of(F.col("category_seq"), classes).alias("label")).cache()
+    n = rows.count()
+
+    def objective(**options):
+        model = svm.fit(rows, len(classes), reg_param=1e-3, max_n=1, **options).cache()
+        weights = np.stack([r["weights"] for r in model.select("weights").collect()]).astype(float)
+        found = svm.margins(model, rows, len(classes), max_n=1).join(rows.select("product_seq", "label"), "product_seq").collect()
+        margins, labels = np.stack([r["margins"] for r in found]), np.array([r["label"] for r in found])
+        loss = np.maximum(0.0, 1.0 - svm.signs(labels, len(classes)) * margins).sum() / n
+        return 1e-3 / 2 * (weights ** 2).sum() + loss
+
+    one = objective(shard_rows=n)
+    once, shared = (objective(shard_rows=-(-n // 4), rounds=k) for k in (1, 5))
+    assert shared < 1.04 * one and shared - one < (once - one) / 3
