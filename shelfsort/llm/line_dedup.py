@@ -10,7 +10,6 @@ segment, such as a template's beginning, what is left of them is cut in segments
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -36,6 +35,18 @@ _BASE = 0x9E3779B97F4A7C15
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
+def same_start(a: str, b: str) -> int:
+    """How many characters two texts have in common at the beginning."""
+    same, most = 0, min(len(a), len(b))
+    while same < most:
+        middle = (same + most + 1) // 2
+        if a[same:middle] == b[same:middle]:
+            same = middle
+        else:
+            most = middle - 1
+    return same
+
+
 def within(a: str, b: str, edits: int) -> bool:
     """Whether ``edits`` insertions, deletions or replacements turn ``a`` into ``b``.
 
@@ -44,14 +55,9 @@ def within(a: str, b: str, edits: int) -> bool:
     """
     if abs(len(a) - len(b)) > edits:
         return False
-    begin, most = 0, min(len(a), len(b))  # what both begin with needs no edits
-    while begin < most:
-        middle = (begin + most + 1) // 2
-        if a[begin:middle] == b[begin:middle]:
-            begin = middle
-        else:
-            most = middle - 1
-    a, b = a[begin:], b[begin:]
+    for _ in range(2):  # what both begin or end with needs no edits
+        same = same_start(a, b)
+        a, b = a[same:][::-1], b[same:][::-1]
     places: dict[str, int] = {}
     for i, c in enumerate(a):
         places[c] = places.get(c, 0) | 1 << (i + edits)
@@ -206,21 +212,22 @@ def repeats_in(group: dict[str, np.ndarray], edits: int) -> np.ndarray:
         if cross:
             near &= block[:i] != block[i]
         likely = np.flatnonzero(near)
-        likely = likely[np.argsort(apart[likely], kind="stable")]
+        likely = likely[np.argsort(apart[likely], kind="stable")]  # one of the likeliest mostly decides
         found[i] = any(lines[k] != lines[i] and within(lines[k], lines[i], edits) for k in likely)
     return found[np.argsort(order)]
 
 
 @F.pandas_udf(T.IntegerType())
 def common_start(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([len(commonprefix(x)) for x in zip(a, b)], dtype="int32")
+    return pd.Series([same_start(*x) for x in zip(a, b)], dtype="int32")
 
 
 def spread_crowds(lines: DataFrame, edits: int) -> DataFrame:
     """Give the lines of crowds keys that say more: of segments of what is not the same in the whole crowd.
 
     All lines of a crowd begin as its first and last one by order both do, and end alike in the same way. Leaving
-    that out changes no edit distance, so two near lines still share a key.
+    that out changes no edit distance, so two near lines still share a key. Crowds that differ in a few characters
+    only, such as page numbers, stay as they are: in them, nearly every line soon meets one that is near.
     """
     columns = lines.columns
     for _ in range(ROUNDS):
@@ -233,7 +240,10 @@ def spread_crowds(lines: DataFrame, edits: int) -> DataFrame:
             F.min("line").alias("a"), F.max("line").alias("b"), F.min(back).alias("c"), F.max(back).alias("d"), F.min(F.length("line")).alias("least")
         )
         same = ends.select("key", common_start("a", "b").alias("ahead"), common_start("c", "d").alias("behind"), "least")
-        same = stored(same).select("key", "ahead", F.least("behind", F.col("least") - F.col("ahead")).alias("behind"))
+        same = same.select("key", "ahead", F.least("behind", F.col("least") - F.col("ahead")).alias("behind"), "least")
+        same = stored(same.where(F.col("least") - F.col("ahead") - F.col("behind") >= 3 * (edits + 1)).drop("least"))
+        if same.isEmpty():
+            break
 
         def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
@@ -244,7 +254,7 @@ def spread_crowds(lines: DataFrame, edits: int) -> DataFrame:
                     out = rows.iloc[line].assign(key=key.view(np.int64), own=own)
                     yield out[columns]
 
-        others = lines.join(broadcast_if_small(crowds, 16), "key", "left_anti")
+        others = lines.join(broadcast_if_small(same.select("key"), 16), "key", "left_anti")
         lines = stored(others.union(crowded.join(broadcast_if_small(same, 24), "key").mapInPandas(spread, lines.schema)))
     return lines
 

@@ -111,6 +111,17 @@ def test_years_in_long_lines_do_not_keep_them_apart(spark):
     assert sorted(r["doc_id"] for r in drop_repeated_lines(docs).collect()) == [1, 3]
 
 
+def test_many_lines_with_one_beginning(spark):
+    # Made-up notices: 2,600 different ones, 40 of them again with two letters changed, and page numbers.
+    draw = random.Random(7)
+    lines = ["Copyright and all rights: " + "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=16)) for _ in range(2600)]
+    again = [line[:28] + "#" + line[29:35] + "#" + line[36:] for line in lines[::65]]
+    pages = [f"Page {i:07d} of the long archive of pages" for i in range(2100)]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(again + ["other"])), (3, "\n".join(pages))], "doc_id long, text string")
+    kept = {r["doc"]: r["kept"] for r in kept_lines(docs).collect()}
+    assert kept == {1: list(range(2600)), 2: [40], 3: [0]}
+
+
 def test_banded_distance():
     draw = random.Random(2)
     for _ in range(3000):
