@@ -25,7 +25,7 @@ EDITS, NEAR_CHARS = 2, 20
 #: Stands for a missing document id; such documents come last.
 NO_ID = 2**63 - 1
 #: Characters of text that are hashed at once.
-PIECE = 1_000_000
+PIECE = 200_000
 #: Lines with one segment in common from which the segment alone says too little, and how often what is left of
 #: them is cut in segments again.
 CROWD, ROUNDS = 2_000, 3
@@ -167,7 +167,7 @@ def may_repeat(batches: Iterable[pd.DataFrame], edits: int) -> Iterator[pd.DataF
         ends = np.cumsum(size[group[own]])
         at = 0
         while at < len(own):  # a bounded number of pairs at a time
-            to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + 4_000_000, "right")))
+            to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + 500_000, "right")))
             some = own[at:to]
             n = size[group[some]]
             a = np.repeat(some, n)
