@@ -2,9 +2,12 @@ import os
 import tempfile
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from shelfsort.models import text_cnn as network
 from shelfsort.plans import classify, text_cnn
 from shelfsort.streaming import requests as R
 
@@ -24,6 +27,25 @@ def test_text_cnn_learns_and_beats_majority(spark, sf01):
     assert history[-1] < history[0]
 
 
+def test_network_multiplies_each_token_once_per_batch():
+    cfg = network.Config(vocab_size=6, seq_len=7, n_classes=3, embed_dim=4, widths=(2, 3), n_filters=5)
+    params = network.init_params(cfg, 1)
+    params = network.Params.from_arrays([a.astype(np.float64) for a in params.arrays()], 2)
+    ids, labels = np.array([[1, 2, 1, 3, 0, 0, 0], [5, 1, 0, 0, 0, 0, 0]] * 20), np.array([0, 2] * 20)
+    _, cache = network.forward(params, cfg, ids)
+    assert cache[0].tolist() == [0, 1, 2, 3, 5]
+    assert cache[2].shape == (5, 4)
+    _, grads = network.loss_and_grads(params, cfg, ids, labels, None)
+    for array, grad in zip(params.arrays(), grads.arrays()):
+        for at in list(np.ndindex(array.shape))[::7]:
+            kept, losses = array[at], []
+            for step in (1e-5, -1e-5):
+                array[at] = kept + step
+                losses.append(network.loss_and_grads(params, cfg, ids, labels, None)[0])
+            array[at] = kept
+            assert abs((losses[0] - losses[1]) / 2e-5 - grad[at]) < 1e-4
+
+
 def test_cnn_scores_are_repeatable(spark, sf01):
     a = sorted(map(tuple, text_cnn.score_titles_cnn(spark, sf01).collect()))
     b = sorted(map(tuple, text_cnn.score_titles_cnn(spark, sf01).collect()))
