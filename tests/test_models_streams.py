@@ -46,6 +46,26 @@ def test_network_multiplies_each_token_once_per_batch():
             assert abs((losses[0] - losses[1]) / 2e-5 - grad[at]) < 1e-4
 
 
+def test_shard_trains_only_embeddings_of_its_tokens(spark, monkeypatch):
+    cfg = network.Config(vocab_size=1000, seq_len=5, n_classes=2, embed_dim=4, widths=(2,), n_filters=3)
+    params = network.init_params(cfg, 1)
+    sizes = []
+    adam = network.Adam
+
+    def watched(start, **settings):
+        sizes.append(len(start.embedding))
+        return adam(start, **settings)
+
+    monkeypatch.setattr(network, "Adam", watched)
+    monkeypatch.setattr("pyspark.TaskContext.get", lambda: type("Task", (), {"partitionId": lambda self: 0})())
+    weights = type("Weights", (), {"value": network.to_bytes(params)})()
+    rows = pd.DataFrame({"ids": [[7, 900, 0, 0, 0], [900, 3, 7, 0, 0]], "label": [0, 1]})
+    (out,) = text_cnn._local_epoch(weights, cfg, 0, 2, 0.01, 1)([rows])
+    after = network.unflatten(np.concatenate([v for b, v in zip(out["block"], out["values"]) if b >= 0]), params, 1)
+    changed = np.flatnonzero((after.embedding != params.embedding).any(axis=1))
+    assert sizes == [4] and set(changed) <= {0, 3, 7, 900} and len(changed)
+
+
 def test_cnn_scores_are_repeatable(spark, sf01):
     a = sorted(map(tuple, text_cnn.score_titles_cnn(spark, sf01).collect()))
     b = sorted(map(tuple, text_cnn.score_titles_cnn(spark, sf01).collect()))
