@@ -110,6 +110,16 @@ def test_dedup_stream_survives_restart(spark, sf01):
     assert set(ids) == {r["request_id"] for r in want.collect()}
 
 
+def test_small_request_files_share_a_batch(spark, sf01):
+    folder, chunks = _arrivals(spark, sf01, 6)
+    work = tempfile.mkdtemp(prefix="small-files-")
+    for k, chunk in enumerate(chunks):
+        _deliver(spark, folder, chunk, k)
+    got = R.dedup_requests(spark, folder, f"{work}/out", f"{work}/ckpt")
+    assert got.count() == spark.read.parquet(f"{sf01}/requests.parquet").select("request_id").distinct().count()
+    assert [f for f in os.listdir(f"{work}/ckpt/commits") if f.isdigit()] == ["0"]
+
+
 def test_classify_stream_equals_batch(spark, sf01):
     stream = {r["request_id"]: tuple(r)[1:] for r in R.classify_request_stream(spark, sf01).collect()}
     batch_rows = spark.read.parquet(f"{sf01}/requests.parquet").dropDuplicates(["request_id"])
