@@ -56,3 +56,21 @@ def test_exact_neighbours_do_not_depend_on_blocking(spark, data_root):
     many = exact_top_k(vecs, 3, block_rows=7).collect()
     key = lambda r: (r["name"], r["nbr_rank"])
     assert [(r["name"], r["neighbor"]) for r in sorted(one, key=key)] == [(r["name"], r["neighbor"]) for r in sorted(many, key=key)]
+
+
+def test_many_queries_of_a_block_are_compared_in_parts():
+    import tracemalloc
+
+    import numpy as np
+    import pandas as pd
+
+    from shelfsort.operators.neighbours import block_top_k
+
+    rng = np.random.default_rng(1)
+    rows = pd.DataFrame({"name": [f"i{n}" for n in range(6000)], "vector": list(rng.normal(size=(6000, 4)))})
+    tracemalloc.start()
+    found = block_top_k(rows, rows[:3000], 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 6000 and (found["name"] != found["neighbor"]).all()
+    assert peak < 100e6
