@@ -67,3 +67,13 @@ def test_shards_agree_with_one_fit_of_all_titles(spark, sf01):
     one = objective(shard_rows=n)
     once, shared = (objective(shard_rows=-(-n // 4), rounds=k) for k in (1, 5))
     assert shared < 1.04 * one and shared - one < (once - one) / 3
+
+
+def test_terms_are_never_broadcast(spark):
+    from shelfsort.operators.features import ngram_counts
+
+    titles = spark.createDataFrame([(1, "red shoe box"), (2, "shoe box")], "product_seq long, tokens string")
+    known = spark.createDataFrame([("shoe", 1.0)], "term string, idf double")
+    joined = ngram_counts(titles).join(known, "term")
+    assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 2
