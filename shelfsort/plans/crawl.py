@@ -1,8 +1,7 @@
 """Crawled shop pages: category links from menu pages, product items from listing pages, page capping
 and the crawled category and product tables.
 
-Pages are parsed once per task with the standard-library HTML parser
-(``mapInPandas``); the parser only returns raw elements.  Section ids,
+Pages are parsed one by one with the standard-library HTML parser; the parser only returns raw elements.  Section ids,
 product ids, white space, numbering, the page cap and first-wins inserts are
 Spark expressions, windows and aggregates.
 """
@@ -10,8 +9,8 @@ Spark expressions, windows and aggregates.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,34 +23,22 @@ from shelfsort.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 DEFAULT_CAP = 10_000
-LINK_SCHEMA = "page_id long, pos int, href string, text string"
-ITEM_SCHEMA = "page_id long, item_no int, img_src string, raw_name string"
 
 
-def _links(pages: DataFrame) -> DataFrame:
-    def run(batches):
-        for pdf in batches:
-            rows = [
-                (pid, pos, href, text)
-                for pid, html in zip(pdf["page_id"], pdf["html"])
-                for pos, (href, text) in enumerate(html_pages.menu_links(html), start=1)
-            ]
-            yield pd.DataFrame(rows, columns=["page_id", "pos", "href", "text"])
+def _elements(pages: DataFrame, parse: Callable[[str | None], list[list]], number: str, fields: tuple[str, str]) -> DataFrame:
+    """(page_id, number, *fields) for what ``parse`` finds in each page, numbered from 1 in document order."""
+    # Pages go to the parser a hundred at a time, not by the thousands of an Arrow batch.
+    found = F.udf(lambda html: [tuple(x) for x in parse(html)], f"array<struct<{fields[0]} string, {fields[1]} string>>", useArrow=False)
+    listed = pages.select("page_id", F.posexplode(found("html")).alias("_pos", "_found"))
+    return listed.select("page_id", (F.col("_pos") + 1).alias(number), *[F.col(f"_found.{f}").alias(f) for f in fields])
+
 
-    return pages.select("page_id", "html").mapInPandas(run, LINK_SCHEMA)
+def _links(pages: DataFrame) -> DataFrame:
+    return _elements(pages, html_pages.menu_links, "pos", ("href", "text"))
 
 
 def _items(pages: DataFrame) -> DataFrame:
-    def run(batches):
-        for pdf in batches:
-            rows = [
-                (pid, item_no, src, name)
-                for pid, html in zip(pdf["page_id"], pdf["html"])
-                for item_no, (src, name) in enumerate(html_pages.listing_items(html), start=1)
-            ]
-            yield pd.DataFrame(rows, columns=["page_id", "item_no", "img_src", "raw_name"])
-
-    return pages.select("page_id", "html").mapInPandas(run, ITEM_SCHEMA)
+    return _elements(pages, html_pages.listing_items, "item_no", ("img_src", "raw_name"))
 
 
 def menu_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,3 +112,13 @@ def test_crawl_listings_rerun_adds_nothing(spark, pages_dir):
     first = sorted(tuple(r) for r in crawl.crawl_listings(spark, pages_dir, cap=4, root=root).collect())
     again = sorted(tuple(r) for r in crawl.crawl_listings(spark, pages_dir, cap=4, root=root).collect())
     assert first == again and len({r[0] for r in first}) == len(first)
+
+
+def test_pages_are_parsed_a_few_at_a_time(spark):
+    from shelfsort.plans.crawl import _items
+
+    # A made-up listing page.
+    html = '<ul><li><div class="prd-img"><img src="/1_O1.jpg"></div></li><li></li></ul>'
+    items = _items(spark.createDataFrame([(1, html), (2, None)], "page_id long, html string"))
+    assert "BatchEvalPython" in items._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, items.collect())) == [(1, 1, "/1_O1.jpg", None), (1, 2, None, None)]
