@@ -190,7 +190,6 @@ def find_items(
     context = docs.sparkSession.sparkContext
     passes = [context.broadcast(automaton) for automaton in _automata(items, window)]
 
-    @F.pandas_udf("n_words long, n_hit long, spans array<int>, items array<string>, cut string")
     def scan(texts: pd.Series) -> pd.DataFrame:
         out = []
         for text in texts:
@@ -204,7 +203,9 @@ def find_items(
             out.append((len(words), hit, [x for span in spans for x in span], sorted(names), cut_spans(text, long) if long else None))
         return pd.DataFrame(out, columns=["n_words", "n_hit", "spans", "items", "cut"])
 
-    return docs.select(F.struct(*columns).alias("row"), scan(F.col("text")).alias("found")).select("row", "found.*")
+    # Callers filter by what they also return. Only a function marked so is then run once, in one Python process per task.
+    once = F.pandas_udf(scan, "n_words long, n_hit long, spans array<int>, items array<string>, cut string").asNondeterministic()
+    return docs.select(F.struct(*columns).alias("row"), once(F.col("text")).alias("found")).select("row", "found.*")
 
 
 def contaminated(percent: int = 5) -> Column:

@@ -329,7 +329,6 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, near_chars: int = N
     is null or has only empty lines stays as it is.
     """
 
-    @F.pandas_udf(T.StringType())
     def without_repeats(texts: pd.Series, kept: pd.Series) -> pd.Series:
         def left(text: str | None, numbers: np.ndarray | None) -> str | None:
             if not text or not text.strip("\n"):
@@ -341,6 +340,8 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, near_chars: int = N
 
     kept = kept_lines(docs, edits, near_chars)
     row = document_version(docs.select(F.struct("*").alias("row"), "doc_id", "text")).select("row", "doc", "version")
-    joined = row.join(kept, ["doc", "version"], "left").withColumn("left", without_repeats("row.text", "kept"))
+    # The result is filtered and returned. Only a function marked so is then run once, in one Python process per task.
+    cut = F.pandas_udf(without_repeats, T.StringType()).asNondeterministic()
+    joined = row.join(kept, ["doc", "version"], "left").withColumn("left", cut("row.text", "kept"))
     left = joined.where("row.text is null or left is not null")
     return left.select(*[F.col("left" if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns])

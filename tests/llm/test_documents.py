@@ -53,6 +53,12 @@ def test_short_items_are_cut_from_long_documents(spark):
     assert [r["text"] for r in decontamination.decontaminate(docs, items).collect()] == [f"{clean} . Then . End"]
 
 
+def test_documents_are_scanned_once(spark, capsys):
+    docs = spark.createDataFrame([(1, "one two three four")], "doc_id long, text string")
+    decontamination.decontaminate(docs, spark.createDataFrame(ITEMS, "item_id string, text string")).explain("simple")
+    assert capsys.readouterr().out.count("ArrowEvalPython [scan(") == 1
+
+
 def test_mix_reaches_targets(spark):
     draw = random.Random(5)
     rows = [(i, " ".join("w" * draw.choice([1, 5, 40])), draw.choice(["a", "a", "a", "b", "c", None]), 7) for i in range(600)]

@@ -111,6 +111,12 @@ def test_years_in_long_lines_do_not_keep_them_apart(spark):
     assert sorted(r["doc_id"] for r in drop_repeated_lines(docs).collect()) == [1, 3]
 
 
+def test_lines_are_taken_out_once(spark, capsys):
+    docs = spark.createDataFrame([(1, "one\ntwo"), (2, "two\nthree")], "doc_id long, text string")
+    drop_repeated_lines(docs).explain("simple")
+    assert capsys.readouterr().out.count("ArrowEvalPython [without_repeats(") == 1
+
+
 def test_many_lines_with_one_beginning(spark):
     # Made-up notices: 2,600 different ones, 40 of them again with two letters changed, and page numbers.
     draw = random.Random(7)
