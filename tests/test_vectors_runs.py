@@ -74,3 +74,16 @@ def test_many_queries_of_a_block_are_compared_in_parts():
     tracemalloc.stop()
     assert len(found) == 6000 and (found["name"] != found["neighbor"]).all()
     assert peak < 100e6
+
+
+def test_vectors_are_sent_once_per_block(spark):
+    from shelfsort.operators.neighbours import block_pairs
+
+    rows = spark.range(200).select(F.col("id").cast("string").alias("name"), F.array(F.lit(1.0)).alias("vector"))
+    first, second = (side.drop("vector") for side in block_pairs(rows, 5))
+    sent = first.select("name").unionAll(second.select("name")).groupBy("name").count()
+    assert sent.where("count = 5").count() == 200
+    # Any two vectors meet in exactly one pair of blocks.
+    met = first.where("a < b").withColumnRenamed("name", "x").join(second, ["a", "b"]).unionByName(
+        first.where("a = b").withColumnRenamed("name", "x").join(first.where("a = b"), ["a", "b"]).where("x < name"))
+    assert met.count() == met.select(F.least("x", "name"), F.greatest("x", "name")).distinct().count() == 200 * 199 // 2
