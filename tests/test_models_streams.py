@@ -46,6 +46,25 @@ def test_network_multiplies_each_token_once_per_batch():
             assert abs((losses[0] - losses[1]) / 2e-5 - grad[at]) < 1e-4
 
 
+def test_titles_of_any_length_share_a_batch():
+    cfg = network.Config(vocab_size=9, seq_len=8, n_classes=2, embed_dim=3, widths=(2, 3), n_filters=4)
+    params = network.init_params(cfg, 3)
+    ids = np.array([[1, 0, 2, 0, 0, 0, 0, 0], [0] * 8, [3, 4, 5, 6, 7, 8, 1, 2], [5, 0, 0, 0, 0, 0, 0, 0]])
+    _, cache = network.forward(params, cfg, ids)
+    for w, cw, cb, pooled, first in zip(cfg.widths, params.conv_w, params.conv_b, cache[3], cache[4]):
+        windows = np.stack([params.embedding[ids[:, t:t + w]].reshape(len(ids), -1) @ cw for t in range(8 - w + 1)])
+        assert np.allclose(pooled, np.maximum(windows.max(axis=0) + cb, 0), atol=1e-5)
+        assert np.allclose(np.take_along_axis(windows, first[None], 0)[0], windows.max(axis=0), atol=1e-5)
+
+
+def test_sure_predictions_leave_no_subnormal_gradients():
+    cfg = network.Config(vocab_size=4, seq_len=5, n_classes=2, embed_dim=3, widths=(2,), n_filters=4)
+    params = network.init_params(cfg, 1)
+    params.dense_b[:] = 70.0, 0.0
+    _, grads = network.loss_and_grads(params, cfg, np.array([[1, 2, 3, 0, 0]]), np.array([0]), None)
+    assert not any(((a != 0) & (np.abs(a) < 1e-19)).any() for a in grads.arrays())
+
+
 def test_shard_trains_only_embeddings_of_its_tokens(spark, monkeypatch):
     cfg = network.Config(vocab_size=1000, seq_len=5, n_classes=2, embed_dim=4, widths=(2,), n_filters=3)
     params = network.init_params(cfg, 1)
