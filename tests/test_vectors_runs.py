@@ -1,5 +1,6 @@
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,3 +88,16 @@ def test_vectors_are_sent_once_per_block(spark):
     met = first.where("a < b").withColumnRenamed("name", "x").join(second, ["a", "b"]).unionByName(
         first.where("a = b").withColumnRenamed("name", "x").join(first.where("a = b"), ["a", "b"]).where("x < name"))
     assert met.count() == met.select(F.least("x", "name"), F.greatest("x", "name")).distinct().count() == 200 * 199 // 2
+
+
+def test_vector_files_are_listed_in_tasks(spark, tmp_path):
+    # Made-up names and values.
+    files = {"a.txt": "1.5,2\n", "img/7/b c%20+1.txt": "0.1\n", "img/7/가방.txt": " 3 , -4e-3", "img/other": "5\n", "img/_x/c.txt": "6\n"}
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text, encoding="utf-8")
+    read = vectors.read_vector_files(spark, f"file://{tmp_path}")
+    assert not [f for f in read.inputFiles() if f.startswith(f"file://{tmp_path}")]
+    assert {r["name"]: r["vector"] for r in read.collect()} == {
+        "a": [1.5, 2.0], "img/7/b c%20+1": [float(np.float32(0.1))], "img/7/가방": [3.0, float(np.float32(-4e-3))], "img/other": [5.0],
+    }
