@@ -3,6 +3,7 @@ import re
 import tempfile
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -135,3 +136,11 @@ def test_augmented_copies_are_repeatable(spark, data_root):
     b = images.augment_images(spark, data_dir, copies=2, size=8).collect()
     assert a and sorted(map(tuple, a)) == sorted(map(tuple, b))
     assert all(len(r["values"]) == 8 * 8 * 3 for r in a)
+
+
+def test_tasks_hand_on_a_few_images_at_a_time():
+    batch = pd.DataFrame({"path": [str(i) for i in range(600)]})
+    parts = list(images._few_at_once([batch, batch.iloc[:0], batch.iloc[:3]]))
+    assert [len(p) for p in parts] == [256, 256, 88, 3]
+    assert [x for p in parts for x in p["path"]] == [*batch["path"], "0", "1", "2"]
+    assert all(p.index[0] == 0 for p in parts)
