Shop images: drop unasked answers before the join (fetch_shop_images)

Symptom: Fetching the shop's images shuffled 182 MB for 18 MB of input, ten times what it read.
Evidence: 134 MB of that were the contents of all 681,000 stored answers, sent to the join though only 96,000 were asked for.
Fix: The addresses asked for set marks in a table of at most 262,144 rows. It is broadcast, and answers without a mark go before the join. The list of addresses is saved first, as it is now read twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1132 -> 1216 s, shuffle 1.82 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 45 -> 54 s, peak JVM execution memory of a task 144 -> 73 MB; at 6 GB of input CPU 4912 -> 4768 s, shuffle 10.70 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 2.30 GB, longest task 181 -> 184 s, peak JVM execution memory of a task 349 -> 218 MB; with hot keys, at 1 GB of input CPU 1238 -> 1315 s, shuffle 1.82 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 52 -> 60 s, peak JVM execution memory of a task 144 -> 73 MB.

@@ -20,13 +20,14 @@ from shelfsort.operators.sampling import DEFAULT_SAMPLE_SIZE
 from shelfsort.plans.catalog import feed_products
 from shelfsort.plans.crawl import crawl_listings
 from shelfsort.plans.titles import holdout_split
-from shelfsort.session import work_path
+from shelfsort.session import saved_table, work_path
 from shelfsort.sources.catalog_files import URL_LIST_FILE_PATTERN, listed_keys
 from shelfsort.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 ROWS_AT_ONCE = 64  # images held in memory by a fetching task
+MARK_ROWS = 2**18  # most rows of the table of marks, which is broadcast; a row has 64 marks
 
 
 def url_fetcher(timeout: float = 10.0, retries: int = 1):
@@ -87,6 +88,20 @@ def from_answers(plan: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
+def drop_unasked(answers: DataFrame, plan: DataFrame) -> DataFrame:
+    """Drop most answers to addresses that ``plan`` doesn't ask for, so that a join needn't move their content.
+
+    Each ``url`` of the plan sets the mark its hashes point to, and answers without a mark go. No answer asked for is lost;
+    some others share a mark and stay: about 6 % at a million addresses, 45 % at ten million. The table of marks never
+    has more than ``MARK_ROWS`` rows.
+    """
+    row, bit = F.pmod(F.xxhash64("url"), F.lit(MARK_ROWS)), F.pmod(F.hash("url"), F.lit(64))
+    mark = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    marks = plan.groupBy(row.alias("_row")).agg(F.bit_or(mark).alias("_marks"))
+    marked = answers.withColumn("_row", row).join(F.broadcast(marks), "_row").where(F.getbit("_marks", bit) == 1)
+    return marked.select(*answers.columns)
+
+
 def _store(fetched: DataFrame, target: str, folders: list[str]) -> DataFrame:
     """Write the fetched rows once, in a folder per value of ``folders``; read back all but the image bytes."""
     # The folders repeat their columns, as folder names do not keep types or empty texts.
@@ -146,7 +161,11 @@ def fetch_shop_images(
 ) -> DataFrame:
     """Fetch the images of :func:`shop_images`, store them by source and category, and return every outcome."""
     plan = shop_images(spark, data_dir)
-    fetched = fetch(plan) if fetch else from_answers(plan, read_table(spark, data_dir, "image_host"))
+    if fetch:
+        fetched = fetch(plan)
+    else:
+        plan = saved_table(plan, "shop_image_plan")  # read twice, and both times it must name the same addresses
+        fetched = from_answers(plan, drop_unasked(read_table(spark, data_dir, "image_host"), plan))
     target = f"{out_dir or work_path(spark, 'shop_images', data_dir)}/fetch-{uuid.uuid4().hex}"
     return _store(fetched, target, ["source", "category"]).select(
         "source", "item", "category", "url", "status", "error", "length"
