Crawled items: keep them in the tasks that parse them (fetch_shop_images, crawl_listings)

Symptom: Fetching the shop's images still shuffled 68 MB for 18 MB of input, 15 MB of it items of crawled pages.
Evidence: Items were sent to other tasks to join their own pages for section and page number, and again to be matched with the latest fetches and the kept pages.
Fix: Section and page number now go through the parser with the page, whose id is unique. Items are counted before they are matched. The ids of kept pages are saved first, so Spark knows their size and broadcasts them while they are below its threshold.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1132 -> 1216 s, shuffle 1.82 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 45 -> 54 s, peak JVM execution memory of a task 144 -> 73 MB; at 6 GB of input CPU 4912 -> 4768 s, shuffle 10.70 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 2.30 GB, longest task 181 -> 184 s, peak JVM execution memory of a task 349 -> 218 MB; with hot keys, at 1 GB of input CPU 1238 -> 1315 s, shuffle 1.82 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 52 -> 60 s, peak JVM execution memory of a task 144 -> 73 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfsort.functions import html_pages
 from shelfsort.functions.text import collapse_whitespace
-from shelfsort.session import work_path
+from shelfsort.session import saved_table, work_path
 from shelfsort.sources.keyed_store import KeyedStore, first_per_key
 from shelfsort.sources.tables import read_table
 
@@ -26,11 +26,12 @@ DEFAULT_CAP = 10_000
 
 
 def _elements(pages: DataFrame, parse: Callable[[str | None], list[list]], number: str, fields: tuple[str, str]) -> DataFrame:
-    """(page_id, number, *fields) for what ``parse`` finds in each page, numbered from 1 in document order."""
+    """(page columns but html, number, *fields) for what ``parse`` finds in each page, numbered from 1 in document order."""
     # Pages go to the parser a hundred at a time, not by the thousands of an Arrow batch.
     found = F.udf(lambda html: [tuple(x) for x in parse(html)], f"array<struct<{fields[0]} string, {fields[1]} string>>", useArrow=False)
-    listed = pages.select("page_id", F.posexplode(found("html")).alias("_pos", "_found"))
-    return listed.select("page_id", (F.col("_pos") + 1).alias(number), *[F.col(f"_found.{f}").alias(f) for f in fields])
+    columns = [c for c in pages.columns if c != "html"]
+    listed = pages.select(*columns, F.posexplode(found("html")).alias("_pos", "_found"))
+    return listed.select(*columns, (F.col("_pos") + 1).alias(number), *[F.col(f"_found.{f}").alias(f) for f in fields])
 
 
 def _links(pages: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def _items(pages: DataFrame) -> DataFrame:
 def menu_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every qualifying link of status-200 pages with its section id (null when the href has none)."""
     pages = read_table(spark, data_dir, "listing_pages").where(F.col("status") == 200)
-    links = _links(pages)
+    links = _links(pages.select("page_id", "html"))
     sectid = F.regexp_extract(F.coalesce("href", F.lit("")), r"sectid=([0-9]+)&", 1)
     return links.select("page_id", "pos", F.when(sectid != "", sectid).alias("sectid"), F.col("text").alias("category_name"))
 
@@ -76,11 +77,12 @@ def crawl_categories(spark: SparkSession, data_dir: str, root: str | None = None
 
 def listing_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item (li inside ul) of status-200 listing pages, with its section, page and parsed fields."""
-    pages = read_table(spark, data_dir, "listing_pages").where((F.col("status") == 200) & F.col("sectid").isNotNull())
-    items = _items(pages.select("page_id", "html"))
-    info = pages.select("page_id", "sectid", "page")
+    pages = read_table(spark, data_dir, "listing_pages").where(
+        (F.col("status") == 200) & F.col("sectid").isNotNull() & F.col("page_id").isNotNull()
+    )
+    items = _items(pages.select("page_id", "sectid", "page", "html"))
     product_id = F.regexp_extract(F.coalesce("img_src", F.lit("")), r"/([0-9]+)_O1", 1)
-    return items.join(info, "page_id").select(
+    return items.select(
         "page_id", "item_no", "sectid", "page",
         F.when(product_id != "", product_id).alias("product_id"),
         collapse_whitespace(F.col("raw_name")).alias("product_name"),
@@ -107,8 +109,8 @@ def cap_listing_pages(spark: SparkSession, data_dir: str, cap: int = DEFAULT_CAP
     latest = pages.groupBy("crawl_id", "sectid", "page").agg(
         F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id")
     )
-    items = listing_items(spark, data_dir).join(latest.select("page_id"), "page_id", "left_semi")
-    counts = items.groupBy("page_id").agg(
+    # Counted in the tasks that parse the pages; the join below leaves out fetches that aren't the latest.
+    counts = listing_items(spark, data_dir).groupBy("page_id").agg(
         F.count(F.lit(1)).cast("int").alias("n_items"),
         F.count_if(F.col("product_id").isNotNull()).cast("int").alias("n_products"),
     )
@@ -133,7 +135,8 @@ def cap_listing_pages(spark: SparkSession, data_dir: str, cap: int = DEFAULT_CAP
 
 def crawl_listings(spark: SparkSession, data_dir: str, cap: int = DEFAULT_CAP, root: str | None = None) -> DataFrame:
     """The crawled product table: the first item of each product id on kept pages, inserted once."""
-    kept = cap_listing_pages(spark, data_dir, cap).select("crawl_id", "page_id")
+    # Saved, so that its size is known and Spark can broadcast it while it is small, instead of moving all items.
+    kept = saved_table(cap_listing_pages(spark, data_dir, cap).select("crawl_id", "page_id"), "kept_pages")
     items = extract_listings(spark, data_dir).join(kept, "page_id")
     img = F.when(F.col("img_src").startswith("//"), F.concat(F.lit("http:"), F.col("img_src"))).otherwise(F.col("img_src"))
     rows = items.select(

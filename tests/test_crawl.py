@@ -66,6 +66,20 @@ def test_extract_listings(spark, pages_dir):
     assert got == [(10, 1, "11", 1, "101", "a b", "//img.example/101_O1.jpg")]
 
 
+def test_items_stay_in_the_tasks_that_parse_them(spark, pages_dir):
+    assert "Exchange" not in crawl.extract_listings(spark, pages_dir)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_items_keep_missing_pages_but_need_a_page_id(spark):
+    folder = tempfile.mkdtemp(prefix="odd-pages-")
+    html = listing([(1, "a", "_O1")])
+    rows = [(1, 7, "u", "5", None, T0, 200, html), (None, 7, "u", "5", 1, T0, 200, html), (3, 7, "u", None, 1, T0, 200, html),
+            (4, 7, "u", "5", 1, T0, None, html), (5, 7, "u", "5", 2, T0, 200, None)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{folder}/listing_pages.parquet")
+    assert [tuple(r)[:5] for r in crawl.extract_listings(spark, folder).collect()] == [(1, 1, "5", None, "1")]
+    assert crawl.cap_listing_pages(spark, folder).count() == 0
+
+
 def test_cap_listing_pages(spark, pages_dir):
     got = sorted(tuple(r) for r in crawl.cap_listing_pages(spark, pages_dir, cap=4).collect())
     assert got == [
